@@ -43,7 +43,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     unset value is an error: a local folder would not be visible to the
     executors, and lost executors would take their files with them.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if value:
@@ -54,7 +54,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "before running jobs that store tables or checkpoints")
     value = tempfile.mkdtemp(prefix="crawltally-")
-    spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
     return value
 
