@@ -1,0 +1,128 @@
+"""Per-task frequent-item summaries (Misra-Gries), built with pyarrow and
+numpy.  This module runs inside Spark tasks and is shipped by value.
+
+A summary of capacity m keeps at most m counters per group.  Reducing a
+table of counts subtracts, within each group, the (m+1)-th largest count
+from every counter and drops those that fall to zero or below.  Every
+reduction removes at least (m+1) times what it subtracts from any one item,
+so after any sequence of merges and reductions each estimate lies in
+[c - N/(m+1), c], where c is the item's true count and N the group's total
+(Agarwal et al., "Mergeable Summaries", 2012).
+"""
+
+from __future__ import annotations
+
+SUMMARY_SCHEMA = "grp string, item string, cnt bigint, kind int, salt int"
+
+KIND_COUNTER = 0   # a Misra-Gries counter
+KIND_SMALLEST = 1  # one of the group's smallest items, for filling short lists
+KIND_TOTAL = 2     # the group's total count (item null)
+
+FLUSH_ROWS = 400_000
+
+
+def _runs(sorted_groups):
+    import numpy as np
+    n = len(sorted_groups)
+    if n == 0:
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty, empty
+    boundary = np.ones(n, dtype=bool)
+    boundary[1:] = sorted_groups[1:] != sorted_groups[:-1]
+    starts = np.flatnonzero(boundary)
+    run_id = np.cumsum(boundary) - 1
+    rank = np.arange(n) - starts[run_id]
+    return starts, run_id, rank
+
+
+def _codes(array):
+    import pyarrow.compute as pc
+    return pc.dictionary_encode(array).combine_chunks().indices.to_numpy(zero_copy_only=False)
+
+
+def reduce_counts(table, capacity: int):
+    """Sum counts per (grp, item), then apply the Misra-Gries reduction."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    summed = table.group_by(["grp", "item"]).aggregate([("cnt", "sum")]).rename_columns(["grp", "item", "cnt"])
+    ordered = summed.sort_by([("grp", "ascending"), ("cnt", "descending")])
+    counts = ordered.column("cnt").to_numpy()
+    starts, run_id, rank = _runs(_codes(ordered.column("grp")))
+    if len(counts) == 0:
+        return ordered
+    lengths = np.diff(np.append(starts, len(counts)))
+    cut = np.where(lengths > capacity, counts[np.minimum(starts + capacity, len(counts) - 1)], 0)
+    reduced = counts - cut[run_id]
+    keep = reduced > 0
+    return pa.table({"grp": pc.filter(ordered.column("grp"), pa.array(keep)),
+                     "item": pc.filter(ordered.column("item"), pa.array(keep)),
+                     "cnt": pa.array(reduced[keep], pa.int64())})
+
+
+def smallest_items(table, k: int):
+    """The k smallest distinct items of each group (code point order)."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    distinct = table.group_by(["grp", "item"]).aggregate([]).sort_by([("grp", "ascending"), ("item", "ascending")])
+    _, _, rank = _runs(_codes(distinct.column("grp")))
+    keep = pa.array(rank < k)
+    return pa.table({"grp": pc.filter(distinct.column("grp"), keep),
+                     "item": pc.filter(distinct.column("item"), keep)})
+
+
+def partition_summaries(batches, capacity: int, smallest: int, salts: int):
+    """mapInArrow body: (grp, item) rows in, one summary per group out."""
+    import pyarrow as pa
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    salt = (ctx.partitionId() if ctx is not None else 0) % max(1, salts)
+    counters = None
+    small = None
+    totals = None
+    pending = []
+    pending_rows = 0
+
+    def fold():
+        nonlocal counters, small, totals, pending, pending_rows
+        if not pending:
+            return
+        chunk = pa.concat_tables(pending)
+        pending, pending_rows = [], 0
+        parts = [chunk] if counters is None else [counters, chunk]
+        counters = reduce_counts(pa.concat_tables(parts), capacity)
+        cand = smallest_items(chunk, smallest)
+        small = smallest_items(cand if small is None else pa.concat_tables([small, cand]), smallest)
+        tot = chunk.group_by(["grp"]).aggregate([("cnt", "sum")]).rename_columns(["grp", "cnt"])
+        if totals is not None:
+            tot = pa.concat_tables([totals, tot]).group_by(["grp"]).aggregate([("cnt", "sum")]) \
+                .rename_columns(["grp", "cnt"])
+        totals = tot
+
+    for batch in batches:
+        t = pa.Table.from_batches([batch]).select(["grp", "item"])
+        t = t.group_by(["grp", "item"]).aggregate([([], "count_all")]).rename_columns(["grp", "item", "cnt"])
+        pending.append(t)
+        pending_rows += t.num_rows
+        if pending_rows >= FLUSH_ROWS:
+            fold()
+    fold()
+    if counters is None:
+        return
+    out = [
+        pa.table({"grp": counters.column("grp"), "item": counters.column("item"),
+                  "cnt": counters.column("cnt"),
+                  "kind": pa.array([KIND_COUNTER] * counters.num_rows, pa.int32())}),
+        pa.table({"grp": small.column("grp"), "item": small.column("item"),
+                  "cnt": pa.array([0] * small.num_rows, pa.int64()),
+                  "kind": pa.array([KIND_SMALLEST] * small.num_rows, pa.int32())}),
+        pa.table({"grp": totals.column("grp"), "item": pa.nulls(totals.num_rows, pa.string()),
+                  "cnt": totals.column("cnt").cast(pa.int64()),
+                  "kind": pa.array([KIND_TOTAL] * totals.num_rows, pa.int32())}),
+    ]
+    result = pa.concat_tables(out)
+    result = result.append_column("salt", pa.array([salt] * result.num_rows, pa.int32()))
+    yield from result.to_batches(max_chunksize=65536)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawltally import functions as fn
 from crawltally import operators as ops
+from crawltally.operators import approx
 from crawltally.plans.sql_fragments import (
     HOST_SQL,
     PAGES_CTE,
@@ -315,3 +316,21 @@ WITH {_ARCHIVE_LATIN_CTE},
 r AS (SELECT CAST(row_number() OVER (ORDER BY word_count DESC, word) AS INTEGER) AS rank, word, word_count FROM c)
 SELECT * FROM r WHERE rank <= {GLOBAL_TOP_WORDS_K}
 """
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_site_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, an estimate of its distinct Latin words (theta sketch)."""
+    return approx.approx_site_vocabulary_size(_pages(spark, tables_dir))
+
+
+def approx_top_words_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, five words estimated to be the most frequent."""
+    return approx.approx_top_words(_pages(spark, tables_dir), TOP_WORDS_K)
+
+
+def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latin words making up at least 0.1% of all plain-text words."""
+    plain = ops.filter_plain_text(crawl_records(spark, tables_dir))
+    return approx.approx_frequent_words(plain.select(fn.payload_text("payload").alias("text")))
