@@ -17,10 +17,10 @@ from crawltally.functions.text import (
     strip_punctuation,
     tokenize_whitespace,
 )
-from crawltally.functions.url import HOST_PATTERN, url_host
+from crawltally.functions.url import HOST_PATTERN, SCHEME_PREFIX, extract_host, has_host, url_host
 
 __all__ = [
-    "ASCII_WHITESPACE", "HOST_PATTERN", "LATIN_TOKEN", "PUNCTUATION",
+    "ASCII_WHITESPACE", "HOST_PATTERN", "SCHEME_PREFIX", "extract_host", "has_host", "LATIN_TOKEN", "PUNCTUATION",
     "RAW_TOKEN_SEPARATORS", "drop_bom", "filter_latin_tokens", "is_latin_token",
     "latin_word_candidates", "latin_words", "line_count", "lowercase",
     "payload_text", "split_whitespace", "strip_punctuation",

@@ -10,9 +10,25 @@ from pyspark.sql import functions as F
 # underscores and non-ASCII letters are kept as written.
 HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
+# The host pattern matches exactly the URLs that start with 'scheme://':
+# everything after that prefix may be empty.
+SCHEME_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*://"
+
 
 def url_host(url: Column | str) -> Column:
     """The URL's host without user info or port; null when the URL is null
     or has no ``scheme://`` prefix (no scheme, '//host', 'dns:host', '')."""
     c = F.col(url) if isinstance(url, str) else url
-    return F.when(c.rlike(HOST_PATTERN), F.regexp_extract(c, HOST_PATTERN, 1))
+    return F.when(has_host(c), extract_host(c))
+
+
+def has_host(url: Column | str) -> Column:
+    """True when ``url_host`` gives a host (null URL: null)."""
+    c = F.col(url) if isinstance(url, str) else url
+    return c.rlike(SCHEME_PREFIX)
+
+
+def extract_host(url: Column | str) -> Column:
+    """The host of a URL already known to have one (see ``has_host``)."""
+    c = F.col(url) if isinstance(url, str) else url
+    return F.regexp_extract(c, HOST_PATTERN, 1)

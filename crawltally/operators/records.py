@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawltally.functions import payload_text, url_host
+from crawltally.functions import extract_host, has_host, payload_text, url_host
 
 PLAIN_TEXT = "text/plain"
 
@@ -45,22 +45,24 @@ def counted_pages(records: DataFrame, on_bad_url: str = "drop") -> DataFrame:
     """
     if on_bad_url not in BAD_URL_POLICIES:
         raise ValueError(f"on_bad_url must be one of {BAD_URL_POLICIES}, got {on_bad_url!r}")
-    pages = filter_plain_text(records).withColumn("host", url_host("url"))
+    plain = filter_plain_text(records)
     if on_bad_url == "drop":
-        return pages.where(F.col("host").isNotNull())
+        # Filter on the cheap scheme test and extract the host once.
+        return plain.where(has_host("url")).withColumn("host", extract_host("url"))
     message = F.concat(
         F.lit("plain-text record without a usable host (url="),
         F.coalesce(F.col("url"), F.lit("null")),
         F.lit(") in archive file "),
         F.coalesce(F.col("file"), F.lit("?")))
-    return pages.withColumn("host", F.coalesce(F.col("host"), F.raise_error(message)))
+    return plain.withColumn("host", F.when(F.coalesce(has_host("url"), F.lit(False)), extract_host("url"))
+                            .otherwise(F.raise_error(message)))
 
 
 def bad_url_records(records: DataFrame) -> DataFrame:
     """Plain-text records without a usable host: those the site jobs fail on
     (``on_bad_url='raise'``) or skip (``'drop'``).  Repeated rows stay."""
     return (filter_plain_text(records)
-            .where(url_host("url").isNull())
+            .where(~F.coalesce(has_host("url"), F.lit(False)))
             .select("record_id", "file", "url", "content_length"))
 
 
