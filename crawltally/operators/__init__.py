@@ -7,6 +7,7 @@ from crawltally.operators.counts import (
     file_record_counts,
     file_site_stats,
     host_word_rows,
+    latin_word_count,
     latin_word_rows,
     mime_type_counts,
     page_word_counts,
@@ -22,6 +23,7 @@ from crawltally.operators.counts import (
     token_rows,
     word_count,
 )
+from crawltally.operators.layout import spread
 from crawltally.operators.ranking import global_top_k, top_k_per_group, top_words, with_position
 from crawltally.operators.records import (
     PLAIN_TEXT,
@@ -40,10 +42,10 @@ __all__ = [
     "PLAIN_TEXT", "archive_latin_word_count", "archive_word_count", "bad_url_records",
     "corpus_token_totals", "counted_pages", "file_record_counts", "file_site_stats",
     "filter_plain_text", "global_top_k", "host_word_rows", "is_plain_text",
-    "latin_word_rows", "mime_type_counts", "page_word_counts", "record_headers",
+    "latin_word_count", "latin_word_rows", "mime_type_counts", "page_word_counts", "record_headers",
     "record_texts", "report_blocks", "site_avg_size", "site_avg_size_legacy",
     "site_distinct_urls", "site_page_count", "site_report", "site_stats",
-    "site_vocabulary_size", "site_word_counts", "text_file_latin_word_count",
+    "site_vocabulary_size", "site_word_counts", "spread", "text_file_latin_word_count",
     "text_file_word_count", "token_rows", "top_k_per_group", "top_words",
     "unique_records", "with_host", "with_position", "word_count",
 ]

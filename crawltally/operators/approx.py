@@ -50,7 +50,8 @@ def _reduce(df: DataFrame, keys: list[str], capacity: int) -> DataFrame:
                 .select(*keys, "item", "cnt"))
 
 
-def frequent_items(items: DataFrame, capacity: int, smallest: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+def frequent_items(items: DataFrame, capacity: int, smallest: int = 0,
+                   flush_rows: int = summary_tasks.FLUSH_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Misra-Gries summaries of ``items`` (columns grp, item).
 
     Returns (counters, smallest, totals): counters (grp, item, cnt) with
@@ -59,7 +60,7 @@ def frequent_items(items: DataFrame, capacity: int, smallest: int = 0) -> tuple[
     partitions = max(1, items.rdd.getNumPartitions())
     salts = max(1, min(MAX_SALTS, math.isqrt(partitions - 1) + 1))
     body = functools.partial(summary_tasks.partition_summaries, capacity=capacity,
-                             smallest=max(1, smallest), salts=salts)
+                             smallest=max(1, smallest), salts=salts, flush_rows=flush_rows)
     summaries = items.select("grp", "item").mapInArrow(body, summary_tasks.SUMMARY_SCHEMA)
     counters = summaries.where(F.col("kind") == summary_tasks.KIND_COUNTER)
     level1 = _reduce(counters, ["grp", "salt"], capacity)

@@ -48,6 +48,11 @@ def word_count(df: DataFrame, text: Column | str = "line") -> DataFrame:
     return token_rows(df, text).groupBy("word").agg(_count().alias("word_count"))
 
 
+def latin_word_count(df: DataFrame, text: Column | str) -> DataFrame:
+    """(word, word_count): occurrences of each Latin word of ``text``."""
+    return latin_word_rows(df, text).groupBy("word").agg(_count().alias("word_count"))
+
+
 def text_file_word_count(text_files: DataFrame) -> DataFrame:
     """Raw token counts over text bodies, a leading U+FEFF dropped."""
     return word_count(text_files, drop_bom("body"))
@@ -55,8 +60,7 @@ def text_file_word_count(text_files: DataFrame) -> DataFrame:
 
 def text_file_latin_word_count(text_files: DataFrame) -> DataFrame:
     """Latin word counts over text bodies, a leading U+FEFF dropped."""
-    return (latin_word_rows(text_files, drop_bom("body"))
-            .groupBy("word").agg(_count().alias("word_count")))
+    return latin_word_count(text_files, drop_bom("body"))
 
 
 def archive_word_count(records: DataFrame) -> DataFrame:
@@ -66,8 +70,7 @@ def archive_word_count(records: DataFrame) -> DataFrame:
 
 def archive_latin_word_count(records: DataFrame) -> DataFrame:
     """Latin word counts over all plain-text payloads, whatever the URL."""
-    return (latin_word_rows(filter_plain_text(records), payload_text("payload"))
-            .groupBy("word").agg(_count().alias("word_count")))
+    return latin_word_count(filter_plain_text(records), payload_text("payload"))
 
 
 def site_stats(pages: DataFrame) -> DataFrame:

@@ -21,6 +21,18 @@ KIND_TOTAL = 2     # the group's total count (item null)
 FLUSH_ROWS = 400_000
 
 
+def _counts_schema():
+    import pyarrow as pa
+    return pa.schema([pa.field("grp", pa.string()), pa.field("item", pa.string()), pa.field("cnt", pa.int64())])
+
+
+def _concat(tables):
+    """Concatenate count tables, whatever the nullability their columns carry."""
+    import pyarrow as pa
+    schema = _counts_schema()
+    return pa.concat_tables([t.select(["grp", "item", "cnt"]).cast(schema) for t in tables])
+
+
 def _runs(sorted_groups):
     import numpy as np
     n = len(sorted_groups)
@@ -73,7 +85,7 @@ def smallest_items(table, k: int):
                      "item": pc.filter(distinct.column("item"), keep)})
 
 
-def partition_summaries(batches, capacity: int, smallest: int, salts: int):
+def partition_summaries(batches, capacity: int, smallest: int, salts: int, flush_rows: int = FLUSH_ROWS):
     """mapInArrow body: (grp, item) rows in, one summary per group out."""
     import pyarrow as pa
     from pyspark import TaskContext
@@ -90,12 +102,13 @@ def partition_summaries(batches, capacity: int, smallest: int, salts: int):
         nonlocal counters, small, totals, pending, pending_rows
         if not pending:
             return
-        chunk = pa.concat_tables(pending)
+        chunk = _concat(pending)
         pending, pending_rows = [], 0
-        parts = [chunk] if counters is None else [counters, chunk]
-        counters = reduce_counts(pa.concat_tables(parts), capacity)
+        counters = reduce_counts(chunk if counters is None else _concat([counters, chunk]), capacity)
         cand = smallest_items(chunk, smallest)
-        small = smallest_items(cand if small is None else pa.concat_tables([small, cand]), smallest)
+        if small is not None:
+            cand = pa.concat_tables([small.cast(cand.schema), cand])
+        small = smallest_items(cand, smallest)
         tot = chunk.group_by(["grp"]).aggregate([("cnt", "sum")]).rename_columns(["grp", "cnt"])
         if totals is not None:
             tot = pa.concat_tables([totals, tot]).group_by(["grp"]).aggregate([("cnt", "sum")]) \
@@ -107,7 +120,7 @@ def partition_summaries(batches, capacity: int, smallest: int, salts: int):
         t = t.group_by(["grp", "item"]).aggregate([([], "count_all")]).rename_columns(["grp", "item", "cnt"])
         pending.append(t)
         pending_rows += t.num_rows
-        if pending_rows >= FLUSH_ROWS:
+        if pending_rows >= flush_rows:
             fold()
     fold()
     if counters is None:

@@ -12,7 +12,12 @@ from crawltally.plans.sql_fragments import (
     latin_words_sql,
     raw_tokens_sql,
 )
-from crawltally.plans.tables import text_files
+from crawltally.plans.tables import text_files as read_text_files
+
+
+def text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text file table, spread over all cores before tokenising."""
+    return ops.spread(read_text_files(spark, tables_dir))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,15 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.counted_pages(crawl_records(spark, tables_dir), on_bad_url="drop")
 
 
+def _page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted pages, spread over all cores before their text is tokenised."""
+    return ops.spread(_pages(spark, tables_dir).select("host", "content_length", "payload"))
+
+
+def _plain_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.spread(ops.filter_plain_text(crawl_records(spark, tables_dir)).select("payload"))
+
+
 # ---------------------------------------------------------------- filters
 
 def filter_plain_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,14 +238,14 @@ _SITE_WORD_COUNTS_CTE = f"{_PAGE_WORDS_CTE}, swc AS (SELECT host, word, count(*)
 
 
 def site_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.site_word_counts(_pages(spark, tables_dir))
+    return ops.site_word_counts(_page_texts(spark, tables_dir))
 
 
 SITE_WORD_COUNTS_SQL = f"WITH {_SITE_WORD_COUNTS_CTE} SELECT host, word, word_count FROM swc"
 
 
 def site_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.site_vocabulary_size(_pages(spark, tables_dir))
+    return ops.site_vocabulary_size(_page_texts(spark, tables_dir))
 
 
 SITE_VOCABULARY_SIZE_SQL = f"""
@@ -249,7 +258,7 @@ FROM hosts h LEFT JOIN v ON h.host = v.host
 
 
 def top_words_per_site(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS_K) -> DataFrame:
-    top = ops.top_words(ops.site_word_counts(_pages(spark, tables_dir)), k)
+    top = ops.top_words(ops.site_word_counts(_page_texts(spark, tables_dir)), k)
     return top.select("host", F.col("rank").cast("int"), "word", "word_count")
 
 
@@ -262,7 +271,7 @@ SELECT * FROM r WHERE rank <= {TOP_WORDS_K}
 
 
 def site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.site_report(_pages(spark, tables_dir), TOP_WORDS_K)
+    return ops.site_report(_page_texts(spark, tables_dir), TOP_WORDS_K)
 
 
 SITE_REPORT_SQL = f"""
@@ -288,7 +297,7 @@ PAGE_WORD_COUNTS_SQL = (f"WITH {TEXTS_CTE}, w AS (SELECT record_id, unnest({lati
 
 
 def archive_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.archive_word_count(crawl_records(spark, tables_dir))
+    return ops.word_count(_plain_records(spark, tables_dir), fn.payload_text("payload"))
 
 
 ARCHIVE_WORD_COUNT_SQL = (f"WITH w AS (SELECT unnest({raw_tokens_sql(payload_text_sql())}) AS word FROM crawl_records "
@@ -299,14 +308,14 @@ _ARCHIVE_LATIN_CTE = (f"w AS (SELECT unnest({latin_words_sql(payload_text_sql())
 
 
 def archive_latin_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.archive_latin_word_count(crawl_records(spark, tables_dir))
+    return ops.latin_word_count(_plain_records(spark, tables_dir), fn.payload_text("payload"))
 
 
 ARCHIVE_LATIN_WORD_COUNT_SQL = f"WITH {_ARCHIVE_LATIN_CTE} SELECT word, word_count FROM c"
 
 
 def global_top_words(spark: SparkSession, tables_dir: str, k: int = GLOBAL_TOP_WORDS_K) -> DataFrame:
-    counts = ops.archive_latin_word_count(crawl_records(spark, tables_dir))
+    counts = ops.latin_word_count(_plain_records(spark, tables_dir), fn.payload_text("payload"))
     top = ops.global_top_k(counts, [F.col("word_count").desc(), F.col("word").asc()], k)
     return top.select(F.col("rank").cast("int"), "word", "word_count")
 
@@ -322,15 +331,15 @@ SELECT * FROM r WHERE rank <= {GLOBAL_TOP_WORDS_K}
 
 def approx_site_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, an estimate of its distinct Latin words (theta sketch)."""
-    return approx.approx_site_vocabulary_size(_pages(spark, tables_dir))
+    return approx.approx_site_vocabulary_size(_page_texts(spark, tables_dir))
 
 
 def approx_top_words_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, five words estimated to be the most frequent."""
-    return approx.approx_top_words(_pages(spark, tables_dir), TOP_WORDS_K)
+    return approx.approx_top_words(_page_texts(spark, tables_dir), TOP_WORDS_K)
 
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latin words making up at least 0.1% of all plain-text words."""
-    plain = ops.filter_plain_text(crawl_records(spark, tables_dir))
-    return approx.approx_frequent_words(plain.select(fn.payload_text("payload").alias("text")))
+    return approx.approx_frequent_words(_plain_records(spark, tables_dir).select(
+        fn.payload_text("payload").alias("text")))

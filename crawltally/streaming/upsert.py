@@ -5,21 +5,30 @@ one UTC date.  Batches merge in date order into a ``StoredTable`` keyed by
 host (or host and word), and each date is recorded in the table's commit
 log, so merging a day again changes nothing and the stored table always
 equals a full recount of the merged days.
+
+All pending days are aggregated in one pass over the records, by (day,
+key), and written to a staging folder beside the table, partitioned by
+day; each day's merge then reads only its own small slice.  A backfill of
+many days therefore reads and tokenises the records once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawltally import operators as ops
+from crawltally.functions import payload_text
 from crawltally.streaming.store import StoredTable, site_stats_table, site_word_table
 
+_MICROS_PER_DAY = 86_400_000_000
+
 
 def arrival_dates(archive_files: DataFrame) -> DataFrame:
-    """(file, arrival_date): the UTC date each archive file arrived."""
-    micros_per_day = 86_400_000_000
-    day = F.floor(F.unix_micros("arrived_at") / F.lit(micros_per_day)).cast("int")
+    """(file, arrival_date): the UTC date (yyyy-MM-dd) each archive file arrived."""
+    day = F.floor(F.unix_micros("arrived_at") / F.lit(_MICROS_PER_DAY)).cast("int")
     return archive_files.select("file", F.date_from_unix_date(day).cast("string").alias("arrival_date"))
 
 
@@ -30,30 +39,46 @@ def _pending_dates(files: DataFrame, table: StoredTable) -> list[str]:
     return [d for d in dates if d not in done]
 
 
-def merge_by_arrival_date(records: DataFrame, archive_files: DataFrame, table: StoredTable,
-                          aggregate) -> list[str]:
-    """Merge the records of each arrival date, in date order, into ``table``
-    with ``aggregate(pages)``.  Returns the dates merged by this call."""
+def merge_by_arrival_date(spark: SparkSession, records: DataFrame, archive_files: DataFrame,
+                          table: StoredTable, per_day) -> list[str]:
+    """Merge the records of each pending arrival date, in date order, into
+    ``table``.  ``per_day(pages)`` aggregates counted pages (which carry an
+    ``arrival_date`` column) by arrival_date and the table's keys.  Returns
+    the dates merged by this call."""
     files = arrival_dates(archive_files)
+    pending = _pending_dates(files, table)
+    if not pending:
+        return []
+    tagged = records.join(files.where(F.col("arrival_date").isin(pending)), "file")
+    staging = f"{table.path}/_staging-{uuid.uuid4().hex[:12]}"
+    per_day(ops.counted_pages(tagged, "drop")).write.partitionBy("arrival_date").parquet(staging)
+    staged = spark.read.schema(f"{table.schema}, arrival_date string").parquet(staging)
     merged = []
-    for day in _pending_dates(files, table):
-        day_files = files.where(F.col("arrival_date") == day).select("file")
-        day_records = records.join(day_files, "file", "left_semi")
-        pages = ops.counted_pages(day_records, "drop")
-        if table.merge(aggregate(pages), day):
+    for day in pending:
+        if table.merge(staged.where(F.col("arrival_date") == day).drop("arrival_date"), day):
             merged.append(day)
     return merged
 
 
+def _daily_site_stats(pages: DataFrame) -> DataFrame:
+    return (pages.groupBy("arrival_date", "host")
+            .agg(F.count(F.lit(1)).alias("page_count"),
+                 F.sum("content_length").cast("bigint").alias("total_bytes")))
+
+
+def _daily_site_word_counts(pages: DataFrame) -> DataFrame:
+    texts = ops.spread(pages.select("arrival_date", "host", "payload"))
+    return (ops.latin_word_rows(texts, payload_text("payload"), "arrival_date", "host")
+            .groupBy("arrival_date", "host", "word").agg(F.count(F.lit(1)).alias("word_count")))
+
+
 def merge_site_stats(spark: SparkSession, records: DataFrame, archive_files: DataFrame,
                      table_path: str) -> list[str]:
-    table = site_stats_table(spark, table_path)
-    return merge_by_arrival_date(
-        records, archive_files, table,
-        lambda pages: ops.site_stats(pages).select("host", "page_count", "total_bytes"))
+    return merge_by_arrival_date(spark, records, archive_files, site_stats_table(spark, table_path),
+                                 _daily_site_stats)
 
 
 def merge_site_word_counts(spark: SparkSession, records: DataFrame, archive_files: DataFrame,
                            table_path: str) -> list[str]:
-    table = site_word_table(spark, table_path)
-    return merge_by_arrival_date(records, archive_files, table, ops.site_word_counts)
+    return merge_by_arrival_date(spark, records, archive_files, site_word_table(spark, table_path),
+                                 _daily_site_word_counts)

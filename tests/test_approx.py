@@ -6,6 +6,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from crawltally.operators import approx
 
 
@@ -13,7 +15,8 @@ def _items(spark, pairs, partitions):
     return spark.createDataFrame(pairs, "grp string, item string").repartition(partitions)
 
 
-def test_frequent_items_bound_with_small_capacity(spark):
+@pytest.mark.parametrize("flush_rows", [50, 400_000])
+def test_frequent_items_bound_with_small_capacity(spark, flush_rows):
     rng = random.Random(7)
     # Made-up skewed groups: one hot group with a Zipf-like vocabulary, a
     # flat one where every counter ties, and a tiny one.
@@ -21,7 +24,8 @@ def test_frequent_items_bound_with_small_capacity(spark):
     pairs += [("flat", f"u{i}") for i in range(300)]
     pairs += [("tiny", "x"), ("tiny", "y"), ("tiny", "x")]
     capacity = 10
-    counters, small, totals = approx.frequent_items(_items(spark, pairs, 7), capacity, smallest=5)
+    counters, small, totals = approx.frequent_items(_items(spark, pairs, 7), capacity, smallest=5,
+                                                    flush_rows=flush_rows)
     exact = {}
     for g, w in pairs:
         exact.setdefault(g, Counter())[w] += 1
