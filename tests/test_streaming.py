@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,21 @@ def test_site_stats_stream_equals_batch_job(spark, tmp_path):
     assert lines == F2_SITE_STATS
 
 
+def test_late_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    src = write_f2(str(tmp_path / "src"))
+    inbox, table, ckpt = (str(tmp_path / n) for n in ("inbox", "table", "ckpt"))
+    os.makedirs(inbox)
+    shutil.copyfile(os.path.join(src, "b.warc.wet"), os.path.join(inbox, "b.warc.wet"))
+    streams.stream_site_stats(spark, inbox, table, ckpt)
+    late = os.path.join(inbox, "a.warc.wet.gz")
+    shutil.copyfile(os.path.join(src, "a.warc.wet.gz"), late)
+    month_ago = time.time() - 30 * 86400
+    os.utime(late, (month_ago, month_ago))
+    streams.stream_site_stats(spark, inbox, table, ckpt)
+    stats = streams.current_site_stats(spark, table).orderBy("host").collect()
+    assert "".join(f"{r.host}\t{r.page_count}\t{r.avg_size}\n" for r in stats) == F2_SITE_STATS
+
+
 def test_top_words_stream_ranks_like_the_report(spark, tmp_path):
     src = write_f2(str(tmp_path / "src"))
     inbox, table, ckpt = (str(tmp_path / n) for n in ("inbox", "table", "ckpt"))
