@@ -15,9 +15,11 @@ from crawltally.operators.counts import (
     site_avg_size_legacy,
     site_distinct_urls,
     site_page_count,
+    site_page_size_quantiles,
     site_stats,
     site_vocabulary_size,
     site_word_counts,
+    site_word_page_frequency,
     text_file_latin_word_count,
     text_file_word_count,
     token_rows,
@@ -44,8 +46,8 @@ __all__ = [
     "filter_plain_text", "global_top_k", "host_word_rows", "is_plain_text",
     "latin_word_count", "latin_word_rows", "mime_type_counts", "page_word_counts", "record_headers",
     "record_texts", "report_blocks", "site_avg_size", "site_avg_size_legacy",
-    "site_distinct_urls", "site_page_count", "site_report", "site_stats",
-    "site_vocabulary_size", "site_word_counts", "spread", "text_file_latin_word_count",
+    "site_distinct_urls", "site_page_count", "site_page_size_quantiles", "site_report", "site_stats",
+    "site_vocabulary_size", "site_word_counts", "site_word_page_frequency", "spread", "text_file_latin_word_count",
     "text_file_word_count", "token_rows", "top_k_per_group", "top_words",
     "unique_records", "with_host", "with_position", "word_count",
 ]

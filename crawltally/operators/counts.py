@@ -14,6 +14,7 @@ from crawltally.functions import (
     drop_bom,
     is_latin_token,
     latin_word_candidates,
+    latin_words,
     line_count,
     payload_text,
     tokenize_whitespace,
@@ -135,6 +136,27 @@ def host_word_rows(pages: DataFrame) -> DataFrame:
             .select("host", F.when(is_latin_token("tok"), F.col("tok")).alias("word")))
 
 
+def site_word_page_frequency(pages: DataFrame) -> DataFrame:
+    """(host, word, pages): how many of the host's counted pages contain the
+    word at least once, repeated pages counting again.  Unlike occurrence
+    counts, a word repeated within one page counts once for it."""
+    words = F.array_distinct(latin_words(payload_text("payload")))
+    return (pages.select("host", F.explode(words).alias("word"))
+            .groupBy("host", "word").agg(_count().alias("pages")))
+
+
+def site_page_size_quantiles(pages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per host: page_count, smallest, median, 90th percentile and largest
+    declared page size.  The two percentiles are approximate: each is a
+    size whose rank is within page_count / accuracy of the exact rank."""
+    quantiles = F.percentile_approx("content_length", [0.5, 0.9], accuracy)
+    return (pages.groupBy("host")
+            .agg(_count().alias("page_count"), F.min("content_length").alias("min_size"),
+                 quantiles.alias("q"), F.max("content_length").alias("max_size"))
+            .select("host", "page_count", "min_size", F.col("q")[0].alias("median_size"),
+                    F.col("q")[1].alias("p90_size"), "max_size"))
+
+
 def site_vocabulary_size(pages: DataFrame) -> DataFrame:
     """Per host: distinct Latin words and word occurrences; 0 and 0 for a host
     whose pages hold no Latin word."""

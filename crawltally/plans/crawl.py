@@ -257,6 +257,22 @@ FROM hosts h LEFT JOIN v ON h.host = v.host
 """
 
 
+def site_word_page_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and Latin word, the number of pages containing the word."""
+    return ops.site_word_page_frequency(_page_texts(spark, tables_dir))
+
+
+SITE_WORD_PAGE_FREQUENCY_SQL = (f"WITH {PAGES_CTE}, pw AS (SELECT host, unnest(list_distinct("
+                                f"{latin_words_sql(payload_text_sql())})) AS word FROM pages) "
+                                f"SELECT host, word, count(*) AS pages FROM pw GROUP BY host, word")
+
+
+def site_page_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, page count and the spread of page sizes: smallest, median,
+    90th percentile and largest."""
+    return ops.site_page_size_quantiles(_pages(spark, tables_dir))
+
+
 def top_words_per_site(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS_K) -> DataFrame:
     top = ops.top_words(ops.site_word_counts(_page_texts(spark, tables_dir)), k)
     return top.select("host", F.col("rank").cast("int"), "word", "word_count")

@@ -1,7 +1,7 @@
 """End-to-end batch jobs: folders in, sorted text reports out.
 
-Run with ``spark-submit -m crawltally.plans.jobs`` or
-``python -m crawltally.plans.jobs``::
+Run with ``spark-submit --py-files crawltally.zip crawltally/plans/jobs.py``
+or ``python -m crawltally.plans.jobs``::
 
     word-count  INPUT OUTPUT                 token<TAB>count, by token
     site-stats  INPUT OUTPUT [--legacy-mean] host<TAB>pages<TAB>mean size, by host

@@ -61,3 +61,28 @@ def test_positions_are_dense_and_ordered(spark, sf001):
     assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r.page_count, r.host.encode("utf-8")) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_page_size_quantiles_against_exact_ranks(spark, sf001):
+    sizes = {}
+    for r in ops.counted_pages(crawl_records(spark, sf001), "drop").select("host", "content_length").collect():
+        sizes.setdefault(r.host, []).append(r.content_length)
+    rows = crawl.site_page_size_quantiles(spark, sf001).collect()
+    assert {r.host for r in rows} == set(sizes)
+    for r in rows:
+        values = sorted(sizes[r.host])
+        n = len(values)
+        assert (r.page_count, r.min_size, r.max_size) == (n, values[0], values[-1])
+        for q, got in ((0.5, r.median_size), (0.9, r.p90_size)):
+            ranks = [i for i, v in enumerate(values) if v == got]
+            assert ranks, (r.host, got)
+            target = q * n
+            assert min(abs(i + 1 - target) for i in ranks) <= max(1.0, n / 10_000) + 1
+
+
+def test_word_page_frequency_is_at_most_occurrences(spark, sf001):
+    freq = {(r.host, r.word): r.pages for r in crawl.site_word_page_frequency(spark, sf001).collect()}
+    occ = {(r.host, r.word): r.word_count for r in crawl.site_word_counts(spark, sf001).collect()}
+    pages = dict(tuple(r) for r in crawl.site_page_count(spark, sf001).collect())
+    assert set(freq) == set(occ)
+    assert all(1 <= freq[k] <= occ[k] and freq[k] <= pages[k[0]] for k in freq)
