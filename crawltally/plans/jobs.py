@@ -28,7 +28,7 @@ from crawltally.sources.warc import read_warc
 
 def job_word_count(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Raw token counts of a folder of text files, sorted by token bytes."""
-    counts = ops.word_count(read_text(spark, input_path), "line")
+    counts = ops.word_count(read_text(spark, input_path, balance=None), "line")
     write_tsv(counts.orderBy("word"), output_path, ["word", "word_count"])
 
 

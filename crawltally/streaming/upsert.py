@@ -35,7 +35,7 @@ def arrival_dates(archive_files: DataFrame) -> DataFrame:
 def _pending_dates(files: DataFrame, table: StoredTable) -> list[str]:
     # One small row per distinct date: the merge schedule, not data.
     dates = [r.arrival_date for r in files.select("arrival_date").distinct().orderBy("arrival_date").collect()]
-    done = table.committed_keys()
+    done = table.committed_keys(dates)
     return [d for d in dates if d not in done]
 
 

@@ -86,3 +86,21 @@ def test_glob_and_list_of_paths(spark, tmp_path):
     folder = write_f2(str(tmp_path / "in"))
     assert len(read_warc(spark, os.path.join(folder, "*.warc.wet")).collect()) == 4
     assert len(read_warc(spark, [os.path.join(folder, "a.warc.wet.gz")]).collect()) == 5
+
+
+def test_dominant_file_detection(spark):
+    from crawltally.sources.files import has_dominant_file
+    # One file with a third of the bytes on 16 cores is far over its share.
+    skewed = spark.createDataFrame([("a", 1000)] + [(f"f{i}", 100) for i in range(20)],
+                                   "path string, length bigint")
+    even = spark.createDataFrame([(f"f{i}", 100 + i) for i in range(40)], "path string, length bigint")
+    assert has_dominant_file(skewed, parallelism=16, min_bytes=0)
+    assert not has_dominant_file(skewed, parallelism=16)  # too small to matter
+    assert not has_dominant_file(even, parallelism=16, min_bytes=0)
+
+
+def test_balanced_read_gives_the_same_records(spark, tmp_path):
+    folder = write_f2(str(tmp_path / "in"))
+    balanced = read_warc(spark, folder, balance=True)
+    assert "REBALANCE" in balanced._jdf.queryExecution().executedPlan().toString().upper()
+    assert rows(balanced) == EXPECTED
