@@ -5,11 +5,11 @@ from __future__ import annotations
 import gzip
 import os
 
-# Rows: file, url, mime, content_length, payload.  They cover a record with
-# no URL, near-miss MIME types, a host in two files, a port, host case, a
-# tie at rank five and hosts without words.
-F2_RECORDS = [
-    ("a.warc.wet.gz", None, "application/warc-fields", 17, "software: fixture"),
+# Made-up records for the tests.  Rows: file, url, mime, content_length,
+# payload.  They cover a record with no URL, near-miss MIME types, a host in
+# two files, a port, host case, a tie at rank five and hosts without words.
+SAMPLE_RECORDS = [
+    ("a.warc.wet.gz", None, "application/warc-fields", 17, "software: samples"),
     ("a.warc.wet.gz", "http://a.example/1", "text/plain", 17, "The cat, the DOG!"),
     ("a.warc.wet.gz", "http://a.example:8080/2", "text/plain", 22, "the café don't e-mail"),
     ("a.warc.wet.gz", "http://a.example/3", "text/html", 11, "<p>skip</p>"),
@@ -20,9 +20,9 @@ F2_RECORDS = [
     ("b.warc.wet", "http://c.example/", "text/plain", 0, ""),
 ]
 
-F2_SITE_STATS = "A.example\t1\t3\na.example\t3\t17\nb.example\t1\t16\nc.example\t1\t0\n"
-F2_SITE_STATS_LEGACY = "A.example\t1\t3\na.example\t3\t10\nb.example\t1\t16\nc.example\t1\t0\n"
-F2_TOP_WORDS = ("A.example\t\none\t1\n\na.example\t\nthe\t3\ncat\t2\nant\t1\ncafé\t1\ndog\t1\n\n"
+SAMPLE_SITE_STATS = "A.example\t1\t3\na.example\t3\t17\nb.example\t1\t16\nc.example\t1\t0\n"
+SAMPLE_SITE_STATS_LEGACY = "A.example\t1\t3\na.example\t3\t10\nb.example\t1\t16\nc.example\t1\t0\n"
+SAMPLE_TOP_WORDS = ("A.example\t\none\t1\n\na.example\t\nthe\t3\ncat\t2\nant\t1\ncafé\t1\ndog\t1\n\n"
                 "b.example\t\n\nc.example\t\n\n")
 
 
@@ -52,11 +52,11 @@ def write_archive(path: str, records: list[bytes], compression: str = "none") ->
         fh.write(data)
 
 
-def write_f2(folder: str, compression_a: str = "gzip-per-record", compression_b: str = "none") -> str:
+def write_sample_archives(folder: str, compression_a: str = "gzip-per-record", compression_b: str = "none") -> str:
     os.makedirs(folder, exist_ok=True)
     for file, compression in (("a.warc.wet.gz", compression_a), ("b.warc.wet", compression_b)):
         recs = [record(url, mime, payload.encode("utf-8"))
-                for f, url, mime, _, payload in F2_RECORDS if f == file]
+                for f, url, mime, _, payload in SAMPLE_RECORDS if f == file]
         write_archive(os.path.join(folder, file), recs, compression)
     return folder
 

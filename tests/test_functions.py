@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawltally import functions as fn
 
+# Made-up texts and URLs for the tests.
 # (text, raw tokens, Latin words)
 TOKENS = [
     ("Hello, WORLD! hello", ["Hello,", "WORLD!", "hello"], ["hello", "world", "hello"]),

@@ -14,7 +14,7 @@ from crawltally.plans import incremental
 from crawltally.plans.tables import crawl_records
 from crawltally.streaming import jobs as streams
 from crawltally.streaming.store import word_count_table
-from tests.archives import F2_SITE_STATS, write_f2
+from tests.archives import SAMPLE_SITE_STATS, write_sample_archives
 
 
 def test_stored_table_merge_is_idempotent(spark, tmp_path):
@@ -45,7 +45,7 @@ def test_word_count_stream_with_restarts(spark, tmp_path):
 
 
 def test_site_stats_stream_equals_batch_job(spark, tmp_path):
-    src = write_f2(str(tmp_path / "src"))
+    src = write_sample_archives(str(tmp_path / "src"))
     inbox, table, ckpt = (str(tmp_path / n) for n in ("inbox", "table", "ckpt"))
     os.makedirs(inbox)
     for name in ("b.warc.wet", "a.warc.wet.gz"):
@@ -54,11 +54,11 @@ def test_site_stats_stream_equals_batch_job(spark, tmp_path):
     streams.stream_site_stats(spark, inbox, table, ckpt)
     stats = streams.current_site_stats(spark, table).orderBy("host").collect()
     lines = "".join(f"{r.host}\t{r.page_count}\t{r.avg_size}\n" for r in stats)
-    assert lines == F2_SITE_STATS
+    assert lines == SAMPLE_SITE_STATS
 
 
 def test_late_file_with_an_old_timestamp_still_counts(spark, tmp_path):
-    src = write_f2(str(tmp_path / "src"))
+    src = write_sample_archives(str(tmp_path / "src"))
     inbox, table, ckpt = (str(tmp_path / n) for n in ("inbox", "table", "ckpt"))
     os.makedirs(inbox)
     shutil.copyfile(os.path.join(src, "b.warc.wet"), os.path.join(inbox, "b.warc.wet"))
@@ -69,11 +69,11 @@ def test_late_file_with_an_old_timestamp_still_counts(spark, tmp_path):
     os.utime(late, (month_ago, month_ago))
     streams.stream_site_stats(spark, inbox, table, ckpt)
     stats = streams.current_site_stats(spark, table).orderBy("host").collect()
-    assert "".join(f"{r.host}\t{r.page_count}\t{r.avg_size}\n" for r in stats) == F2_SITE_STATS
+    assert "".join(f"{r.host}\t{r.page_count}\t{r.avg_size}\n" for r in stats) == SAMPLE_SITE_STATS
 
 
 def test_top_words_stream_ranks_like_the_report(spark, tmp_path):
-    src = write_f2(str(tmp_path / "src"))
+    src = write_sample_archives(str(tmp_path / "src"))
     inbox, table, ckpt = (str(tmp_path / n) for n in ("inbox", "table", "ckpt"))
     os.makedirs(inbox)
     for name in ("a.warc.wet.gz", "b.warc.wet"):

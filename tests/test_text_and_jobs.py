@@ -11,31 +11,33 @@ from crawltally.plans.jobs import job_site_stats, job_top_words, job_word_count
 from crawltally.sinks.text import read_numbered_lines, write_tsv
 from crawltally.sources.text import read_text, read_text_offsets
 from tests.archives import (
-    F2_SITE_STATS,
-    F2_SITE_STATS_LEGACY,
-    F2_TOP_WORDS,
+    SAMPLE_SITE_STATS,
+    SAMPLE_SITE_STATS_LEGACY,
+    SAMPLE_TOP_WORDS,
     read_output,
     record,
     write_archive,
-    write_f2,
+    write_sample_archives,
 )
 
-F1_TEXT = "the cat\r\nThe café,\tthe\n\nend\rcat"
-F1_OFFSETS = [(0, "the cat"), (9, "The café,\tthe"), (24, ""), (25, "end"), (29, "cat")]
-F1_WORD_COUNT = "The\t1\ncafé,\t1\ncat\t2\nend\t1\nthe\t2\n"
+# A made-up text with CRLF, LF and CR line ends, an empty line, a multi-byte
+# letter and no final terminator.
+MIXED_ENDINGS_TEXT = "the cat\r\nThe café,\tthe\n\nend\rcat"
+MIXED_ENDINGS_OFFSETS = [(0, "the cat"), (9, "The café,\tthe"), (24, ""), (25, "end"), (29, "cat")]
+MIXED_ENDINGS_WORD_COUNT = "The\t1\ncafé,\t1\ncat\t2\nend\t1\nthe\t2\n"
 
 
 @pytest.fixture
-def f1_folder(tmp_path):
+def mixed_endings_folder(tmp_path):
     folder = tmp_path / "text"
     folder.mkdir()
-    (folder / "f1.txt").write_bytes(F1_TEXT.encode("utf-8"))
+    (folder / "mixed.txt").write_bytes(MIXED_ENDINGS_TEXT.encode("utf-8"))
     return str(folder)
 
 
-def test_line_offsets_f1(spark, f1_folder):
-    got = sorted((r.offset, r.line) for r in read_text_offsets(spark, f1_folder).collect())
-    assert got == F1_OFFSETS
+def test_line_offsets_mixed_endings(spark, mixed_endings_folder):
+    got = sorted((r.offset, r.line) for r in read_text_offsets(spark, mixed_endings_folder).collect())
+    assert got == MIXED_ENDINGS_OFFSETS
 
 
 def test_bom_gzip_and_hidden_files(spark, tmp_path):
@@ -55,37 +57,37 @@ def test_bom_gzip_and_hidden_files(spark, tmp_path):
                              for o, line in ((0, "one"), (8, "two"), (12, "three"), (18, "")))
 
 
-def test_job_word_count_f1(spark, f1_folder, tmp_path):
+def test_job_word_count_mixed_endings(spark, mixed_endings_folder, tmp_path):
     out = str(tmp_path / "out")
-    job_word_count(spark, f1_folder, out)
-    assert read_output(out) == F1_WORD_COUNT
+    job_word_count(spark, mixed_endings_folder, out)
+    assert read_output(out) == MIXED_ENDINGS_WORD_COUNT
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
     numbered = sorted((r.line_no, r.line) for r in read_numbered_lines(spark, out).collect())
-    assert numbered == list(enumerate(F1_WORD_COUNT.splitlines()))
+    assert numbered == list(enumerate(MIXED_ENDINGS_WORD_COUNT.splitlines()))
 
 
-def test_existing_output_folder_is_refused_and_untouched(spark, f1_folder, tmp_path):
+def test_existing_output_folder_is_refused_and_untouched(spark, mixed_endings_folder, tmp_path):
     out = tmp_path / "out"
     out.mkdir()
     (out / "keep.txt").write_text("mine")
     with pytest.raises(Exception):
-        job_word_count(spark, f1_folder, str(out))
+        job_word_count(spark, mixed_endings_folder, str(out))
     assert sorted(os.listdir(out)) == ["keep.txt"]
 
 
-@pytest.mark.parametrize("legacy,expected", [(False, F2_SITE_STATS), (True, F2_SITE_STATS_LEGACY)])
-def test_job_site_stats_f2(spark, tmp_path, legacy, expected):
-    folder = write_f2(str(tmp_path / "in"))
+@pytest.mark.parametrize("legacy,expected", [(False, SAMPLE_SITE_STATS), (True, SAMPLE_SITE_STATS_LEGACY)])
+def test_job_site_stats_sample(spark, tmp_path, legacy, expected):
+    folder = write_sample_archives(str(tmp_path / "in"))
     out = str(tmp_path / "out")
     job_site_stats(spark, folder, out, legacy_mean=legacy)
     assert read_output(out) == expected
 
 
-def test_job_top_words_f2(spark, tmp_path):
-    folder = write_f2(str(tmp_path / "in"), "gzip-whole-file", "gzip-per-record")
+def test_job_top_words_sample(spark, tmp_path):
+    folder = write_sample_archives(str(tmp_path / "in"), "gzip-whole-file", "gzip-per-record")
     out = str(tmp_path / "out")
     job_top_words(spark, folder, out)
-    assert read_output(out) == F2_TOP_WORDS
+    assert read_output(out) == SAMPLE_TOP_WORDS
 
 
 def test_bad_url_raises_naming_file_or_is_dropped(spark, tmp_path):

@@ -8,24 +8,24 @@ import os
 import pytest
 
 from crawltally.sources.warc import read_record_headers, read_warc
-from tests.archives import F2_RECORDS, record, write_archive, write_f2
+from tests.archives import SAMPLE_RECORDS, record, write_archive, write_sample_archives
 
 
 def rows(df):
     return sorted(((r.file, r.url, r.mime, r.content_length, bytes(r.payload)) for r in df.collect()), key=repr)
 
 
-EXPECTED = sorted(((f, u, m, n, p.encode("utf-8")) for f, u, m, n, p in F2_RECORDS), key=repr)
+EXPECTED = sorted(((f, u, m, n, p.encode("utf-8")) for f, u, m, n, p in SAMPLE_RECORDS), key=repr)
 
 
 @pytest.mark.parametrize("compression", ["none", "gzip-per-record", "gzip-whole-file"])
-def test_f2_in_every_compression(spark, tmp_path, compression):
-    folder = write_f2(str(tmp_path / "in"), compression, compression)
+def test_sample_archives_in_every_compression(spark, tmp_path, compression):
+    folder = write_sample_archives(str(tmp_path / "in"), compression, compression)
     assert rows(read_warc(spark, folder)) == EXPECTED
 
 
 def test_headers_only_skips_payloads(spark, tmp_path):
-    folder = write_f2(str(tmp_path / "in"))
+    folder = write_sample_archives(str(tmp_path / "in"))
     df = read_record_headers(spark, folder)
     assert df.columns == ["file", "url", "mime", "content_length"]
     assert sorted((tuple(r) for r in df.collect()), key=repr) == sorted((e[:4] for e in EXPECTED), key=repr)
@@ -64,6 +64,7 @@ def test_repeated_records_and_hidden_or_empty_files(spark, tmp_path):
 
 @pytest.mark.parametrize("damage", ["truncated", "no-length", "bad-length", "bad-header", "not-warc"])
 def test_malformed_archive_fails_naming_the_file(spark, tmp_path, damage):
+    # Archives damaged on purpose for this test.
     good = record("http://x.example/", "text/plain", b"hello")
     if damage == "truncated":
         data = good[:-8]
@@ -83,7 +84,7 @@ def test_malformed_archive_fails_naming_the_file(spark, tmp_path, damage):
 
 
 def test_glob_and_list_of_paths(spark, tmp_path):
-    folder = write_f2(str(tmp_path / "in"))
+    folder = write_sample_archives(str(tmp_path / "in"))
     assert len(read_warc(spark, os.path.join(folder, "*.warc.wet")).collect()) == 4
     assert len(read_warc(spark, [os.path.join(folder, "a.warc.wet.gz")]).collect()) == 5
 
@@ -100,7 +101,7 @@ def test_dominant_file_detection(spark):
 
 
 def test_balanced_read_gives_the_same_records(spark, tmp_path):
-    folder = write_f2(str(tmp_path / "in"))
+    folder = write_sample_archives(str(tmp_path / "in"))
     balanced = read_warc(spark, folder, balance=True)
     assert "REBALANCE" in balanced._jdf.queryExecution().executedPlan().toString().upper()
     assert rows(balanced) == EXPECTED
