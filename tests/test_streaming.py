@@ -26,6 +26,18 @@ def test_stored_table_merge_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 4), ("b", 4)]
 
 
+def test_compaction_keeps_the_sums(spark, tmp_path):
+    from crawltally.streaming.store import StoredTable
+    table = StoredTable(spark, str(tmp_path / "t"), ["word"], ["word_count"], "word string, word_count bigint",
+                        compact_every=3)
+    for day in range(7):
+        batch = spark.createDataFrame([("a", 1), (f"w{day % 2}", day)], "word string, word_count bigint")
+        assert table.merge(batch, f"day-{day}")
+        assert not table.merge(batch, f"day-{day}")
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 7), ("w0", 12), ("w1", 9)]
+    assert any(p.name.startswith("base-") for p in (tmp_path / "t").iterdir())
+
+
 def test_word_count_stream_with_restarts(spark, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
