@@ -43,7 +43,7 @@ def test_line_offsets_mixed_endings(spark, mixed_endings_folder):
 def test_bom_gzip_and_hidden_files(spark, tmp_path):
     folder = tmp_path / "text"
     folder.mkdir()
-    body = "﻿one\r\ntwo\rthree\n\n"
+    body = "\ufeffone\r\ntwo\rthree\n\n"
     (folder / "a.txt").write_bytes(body.encode("utf-8"))
     (folder / "b.txt.gz").write_bytes(gzip.compress(body.encode("utf-8")))
     (folder / "_skip.txt").write_bytes(b"hidden\n")
@@ -109,3 +109,25 @@ def test_tsv_sink_writes_values_as_is(spark, tmp_path):
     out = str(tmp_path / "tsv")
     write_tsv(df.orderBy("word"), out, ["word", "word_count"])
     assert read_output(out) == 'a"b\t1\nc,d\\e\t22\nü\t3\n'
+
+
+@pytest.mark.parametrize("range_bytes", [1, 2, 3, 5, 7, 64])
+def test_line_offsets_in_byte_ranges_equal_whole_file(spark, tmp_path, range_bytes):
+    folder = tmp_path / "text"
+    folder.mkdir()
+    # Made-up bodies whose CRLF pairs, empty lines, multi-byte letters and
+    # byte order marks land on range boundaries for some of the sizes.
+    bodies = {
+        "a.txt": "\ufeffab\r\ncd\r\n\r\nx\ry\n\nzé\r\n\ufeffnot a bom\rlast",
+        "b.txt": "\r\n\r\r\n\n\n" * 3 + "tail",
+        "c.md": "single line without end",
+        "d.txt": "é" * 40 + "\r\n" + "ab\r" * 5,
+        "e.txt.gz": None,
+    }
+    for name, body in bodies.items():
+        data = gzip.compress(b"gz\r\nfile\n") if body is None else body.encode("utf-8")
+        (folder / name).write_bytes(data)
+    whole = sorted(tuple(r) for r in read_text_offsets(spark, str(folder), range_bytes=1 << 30).collect())
+    ranged = sorted(tuple(r) for r in read_text_offsets(spark, str(folder), range_bytes=range_bytes).collect())
+    assert ranged == whole
+    assert ("a.txt", 0, "ab") in whole and ("e.txt.gz", 4, "file") in whole
