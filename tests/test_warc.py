@@ -62,8 +62,9 @@ def test_repeated_records_and_hidden_or_empty_files(spark, tmp_path):
     assert len(read_warc(spark, str(folder)).collect()) == 2
 
 
+@pytest.mark.parametrize("reader", [read_warc, read_record_headers])
 @pytest.mark.parametrize("damage", ["truncated", "no-length", "bad-length", "bad-header", "not-warc"])
-def test_malformed_archive_fails_naming_the_file(spark, tmp_path, damage):
+def test_malformed_archive_fails_naming_the_file(spark, tmp_path, damage, reader):
     # Archives damaged on purpose for this test.
     good = record("http://x.example/", "text/plain", b"hello")
     if damage == "truncated":
@@ -79,7 +80,7 @@ def test_malformed_archive_fails_naming_the_file(spark, tmp_path, damage):
     path = tmp_path / "broken-archive.warc"
     path.write_bytes(data)
     with pytest.raises(Exception) as info:
-        read_warc(spark, str(path)).collect()
+        reader(spark, str(path)).collect()
     assert "broken-archive.warc" in str(info.value)
 
 
