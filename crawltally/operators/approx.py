@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from crawltally.operators import summary_tasks
 from crawltally.operators.counts import host_word_rows, latin_word_rows
 from crawltally.functions import payload_text
+from crawltally.session import checkpoint_dir
 
 cloudpickle.register_pickle_by_value(summary_tasks)
 
@@ -52,7 +53,8 @@ def _reduce(df: DataFrame, keys: list[str], capacity: int) -> DataFrame:
 
 def frequent_items(items: DataFrame, capacity: int, smallest: int = 0,
                    flush_rows: int = summary_tasks.FLUSH_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Misra-Gries summaries of ``items`` (columns grp, item).
+    """Misra-Gries summaries of ``items`` (columns grp, item).  The per-task
+    summaries are computed when this is called.
 
     Returns (counters, smallest, totals): counters (grp, item, cnt) with
     cnt in [c - N/(capacity+1), c]; the ``smallest`` smallest items of each
@@ -62,6 +64,12 @@ def frequent_items(items: DataFrame, capacity: int, smallest: int = 0,
     body = functools.partial(summary_tasks.partition_summaries, capacity=capacity,
                              smallest=max(1, smallest), salts=salts, flush_rows=flush_rows)
     summaries = items.select("grp", "item").mapInArrow(body, summary_tasks.SUMMARY_SCHEMA)
+    # Counters, smallest items and totals all come from the summaries: write
+    # them once to the shared checkpoint folder (they hold at most
+    # capacity + smallest + 1 rows per group and task) so that the input is
+    # scanned and summarised once, and a lost executor does not redo it.
+    checkpoint_dir(items.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
     counters = summaries.where(F.col("kind") == summary_tasks.KIND_COUNTER)
     level1 = _reduce(counters, ["grp", "salt"], capacity)
     level2 = _reduce(level1.drop("salt"), ["grp"], capacity)

@@ -202,11 +202,20 @@ def file_record_counts(archive_files: DataFrame, records: DataFrame) -> DataFram
 
 
 def corpus_token_totals(text_files: DataFrame) -> DataFrame:
-    """One row: files, lines, raw tokens and distinct raw tokens."""
-    bodies = text_files.select(drop_bom("body").alias("body"))
-    per_file = bodies.agg(_count().alias("files"),
-                          F.coalesce(F.sum(line_count("body")), F.lit(0)).cast("bigint").alias("lines"))
-    words = word_count(bodies, "body").agg(
-        F.coalesce(F.sum("word_count"), F.lit(0)).cast("bigint").alias("tokens"),
-        _count().alias("distinct_tokens"))
-    return per_file.crossJoin(words)
+    """One row: files, lines, raw tokens and distinct raw tokens, from one
+    pass over the bodies.  Each body contributes one null-token row that
+    carries its line count, plus one row per raw token; a single aggregation
+    by token then yields the file and line totals in the null group and the
+    token counts in the others."""
+    body = drop_bom("body")
+    rows = text_files.select(
+        line_count(body).alias("lines"),
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), tokenize_whitespace(body))).alias("word"))
+    per_word = rows.groupBy("word").agg(
+        _count().alias("n"), F.sum(F.when(F.col("word").isNull(), F.col("lines"))).alias("lines"))
+    is_file = F.col("word").isNull()
+    return per_word.agg(
+        F.coalesce(F.sum(F.when(is_file, F.col("n"))), F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce(F.sum(F.when(is_file, F.col("lines"))), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(~is_file, F.col("n"))), F.lit(0)).cast("bigint").alias("tokens"),
+        F.count("word").alias("distinct_tokens"))
