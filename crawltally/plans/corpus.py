@@ -42,6 +42,7 @@ TOKENIZE_WHITESPACE_SQL = (f"WITH t AS (SELECT file, {raw_tokens_sql(drop_bom_sq
 
 
 def corpus_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: text files, lines, raw tokens and distinct raw tokens."""
     return ops.corpus_token_totals(text_files(spark, tables_dir))
 
 
@@ -59,6 +60,7 @@ FROM l
 
 
 def text_latin_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latin word counts over the text files, with the top-words tokeniser."""
     return ops.text_file_latin_word_count(text_files(spark, tables_dir))
 
 

@@ -73,6 +73,7 @@ BAD_URL_RECORDS_SQL = (f"SELECT record_id, file, url, content_length FROM crawl_
 
 
 def mime_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and bytes per exact MIME value, and whether the text/plain filter keeps it."""
     return ops.mime_type_counts(crawl_records(spark, tables_dir))
 
 
@@ -81,6 +82,7 @@ MIME_TYPE_COUNTS_SQL = ("SELECT mime, count(*) AS records, CAST(sum(content_leng
 
 
 def file_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file, empty files included: records, plain-text records and bytes."""
     return ops.file_record_counts(archive_files(spark, tables_dir), crawl_records(spark, tables_dir))
 
 
@@ -110,6 +112,7 @@ PAYLOAD_TEXT_SQL = (f"SELECT record_id, {payload_text_sql()} AS text FROM "
 
 
 def strip_punctuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(record_id, text) of distinct plain-text records with Unicode punctuation deleted."""
     texts = ops.record_texts(crawl_records(spark, tables_dir))
     return texts.select("record_id", fn.strip_punctuation("text").alias("text"))
 
@@ -118,6 +121,7 @@ STRIP_PUNCTUATION_SQL = f"WITH {TEXTS_CTE} SELECT record_id, {strip_punctuation_
 
 
 def lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(record_id, text) of distinct plain-text records, lower-cased without locale."""
     texts = ops.record_texts(crawl_records(spark, tables_dir))
     return texts.select("record_id", fn.lowercase("text").alias("text"))
 
@@ -128,6 +132,7 @@ def _positions(texts: DataFrame, tokens, name: str) -> DataFrame:
 
 
 def split_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(record_id, pos, token): plain-text payloads split on ASCII white space."""
     texts = ops.record_texts(crawl_records(spark, tables_dir))
     return _positions(texts, fn.split_whitespace("text"), "token")
 
@@ -141,6 +146,7 @@ SPLIT_WHITESPACE_SQL = _unnest_sql(split_whitespace_sql("text"), "token")
 
 
 def filter_latin_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(record_id, pos, token): the white-space tokens wholly of Latin script."""
     texts = ops.record_texts(crawl_records(spark, tables_dir))
     return _positions(texts, fn.filter_latin_tokens(fn.split_whitespace("text")), "token")
 
@@ -149,6 +155,7 @@ FILTER_LATIN_TOKENS_SQL = _unnest_sql(latin_filter_sql(split_whitespace_sql("tex
 
 
 def latin_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(record_id, pos, word): the Latin words the top-words job counts, in order."""
     texts = ops.record_texts(crawl_records(spark, tables_dir))
     return _positions(texts, fn.latin_words("text"), "word")
 
@@ -159,6 +166,7 @@ LATIN_WORDS_SQL = _unnest_sql(latin_words_sql("text"), "word")
 
 
 def site_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain-text pages per host, repeated records and URLs counting again."""
     return ops.site_page_count(_pages(spark, tables_dir))
 
 
@@ -166,6 +174,7 @@ SITE_PAGE_COUNT_SQL = f"WITH {PAGES_CTE} SELECT host, count(*) AS page_count FRO
 
 
 def site_avg_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Truncated mean declared page size in bytes per host."""
     return ops.site_avg_size(_pages(spark, tables_dir))
 
 
@@ -174,6 +183,7 @@ SITE_AVG_SIZE_SQL = (f"WITH {PAGES_CTE} SELECT host, CAST(sum(content_length) //
 
 
 def file_site_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file and host: pages, bytes and truncated mean size."""
     return ops.file_site_stats(_pages(spark, tables_dir))
 
 
@@ -183,6 +193,7 @@ FILE_SITE_STATS_SQL = (f"WITH {PAGES_CTE} SELECT file, host, count(*) AS page_co
 
 
 def site_avg_size_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older per-host mean (sum of per-file means over pages), for reconciling old reports."""
     return ops.site_avg_size_legacy(_pages(spark, tables_dir))
 
 
@@ -195,6 +206,7 @@ FROM per_file GROUP BY host
 
 
 def site_distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: pages, distinct record ids and distinct URLs."""
     return ops.site_distinct_urls(_pages(spark, tables_dir))
 
 
@@ -204,6 +216,7 @@ SITE_DISTINCT_URLS_SQL = (f"WITH {PAGES_CTE} SELECT host, count(*) AS page_count
 
 
 def sites_by_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All hosts with a 1-based position, most pages first, ties by host."""
     stats = ops.site_stats(_pages(spark, tables_dir)).select("host", "page_count", "avg_size")
     return ops.with_position(stats, [F.col("page_count").desc(), F.col("host").asc()])
 
@@ -217,6 +230,7 @@ SELECT row_number() OVER (ORDER BY page_count DESC, host) AS pos, host, page_cou
 
 
 def top_sites_by_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hosts with the most plain-text pages."""
     stats = ops.site_stats(_pages(spark, tables_dir)).select("host", "page_count", "avg_size")
     top = ops.global_top_k(stats, [F.col("page_count").desc(), F.col("host").asc()], TOP_SITES_K)
     return top.select(F.col("rank").cast("int"), "host", "page_count", "avg_size")
@@ -238,6 +252,7 @@ _SITE_WORD_COUNTS_CTE = f"{_PAGE_WORDS_CTE}, swc AS (SELECT host, word, count(*)
 
 
 def site_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and Latin word, its occurrences over the host's pages."""
     return ops.site_word_counts(_page_texts(spark, tables_dir))
 
 
@@ -245,6 +260,7 @@ SITE_WORD_COUNTS_SQL = f"WITH {_SITE_WORD_COUNTS_CTE} SELECT host, word, word_co
 
 
 def site_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: distinct Latin words and word occurrences (0 and 0 without words)."""
     return ops.site_vocabulary_size(_page_texts(spark, tables_dir))
 
 
@@ -274,6 +290,7 @@ def site_page_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words_per_site(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS_K) -> DataFrame:
+    """The k most frequent Latin words of each host, ties to the smaller word."""
     top = ops.top_words(ops.site_word_counts(_page_texts(spark, tables_dir)), k)
     return top.select("host", F.col("rank").cast("int"), "word", "word_count")
 
@@ -287,6 +304,7 @@ SELECT * FROM r WHERE rank <= {TOP_WORDS_K}
 
 
 def site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: page count, mean size and top five Latin words, from one pass."""
     return ops.site_report(_page_texts(spark, tables_dir), TOP_WORDS_K)
 
 
@@ -305,6 +323,7 @@ FROM s LEFT JOIN t ON s.host = t.host
 
 
 def page_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct plain-text record, the term frequencies of its Latin words."""
     return ops.page_word_counts(crawl_records(spark, tables_dir))
 
 
@@ -313,6 +332,7 @@ PAGE_WORD_COUNTS_SQL = (f"WITH {TEXTS_CTE}, w AS (SELECT record_id, unnest({lati
 
 
 def archive_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw token counts over all plain-text payloads, whatever their URL."""
     return ops.word_count(_plain_records(spark, tables_dir), fn.payload_text("payload"))
 
 
@@ -324,6 +344,7 @@ _ARCHIVE_LATIN_CTE = (f"w AS (SELECT unnest({latin_words_sql(payload_text_sql())
 
 
 def archive_latin_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latin word counts over all plain-text payloads, whatever their URL."""
     return ops.latin_word_count(_plain_records(spark, tables_dir), fn.payload_text("payload"))
 
 
@@ -331,6 +352,7 @@ ARCHIVE_LATIN_WORD_COUNT_SQL = f"WITH {_ARCHIVE_LATIN_CTE} SELECT word, word_cou
 
 
 def global_top_words(spark: SparkSession, tables_dir: str, k: int = GLOBAL_TOP_WORDS_K) -> DataFrame:
+    """The 25 most frequent Latin words over all plain-text payloads."""
     counts = ops.latin_word_count(_plain_records(spark, tables_dir), fn.payload_text("payload"))
     top = ops.global_top_k(counts, [F.col("word_count").desc(), F.col("word").asc()], k)
     return top.select(F.col("rank").cast("int"), "word", "word_count")

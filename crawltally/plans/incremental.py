@@ -19,6 +19,7 @@ from crawltally.streaming.upsert import merge_site_stats, merge_site_word_counts
 
 
 def site_stats_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Per-host statistics merged day by day by arrival date into a stored table."""
     path = table_path or new_work_path(spark, "site-stats-table")
     merge_site_stats(spark, crawl_records(spark, tables_dir), archive_files(spark, tables_dir), path)
     return with_avg_size(site_stats_table(spark, path).read())
@@ -30,6 +31,7 @@ SITE_STATS_UPSERT_SQL = (f"WITH {PAGES_CTE} SELECT host, count(*) AS page_count,
 
 
 def site_word_counts_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Per-host word totals merged day by day by arrival date into a stored table."""
     path = table_path or new_work_path(spark, "site-word-table")
     merge_site_word_counts(spark, crawl_records(spark, tables_dir), archive_files(spark, tables_dir), path)
     return site_word_table(spark, path).read()
