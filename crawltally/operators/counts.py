@@ -208,9 +208,15 @@ def corpus_token_totals(text_files: DataFrame) -> DataFrame:
     by token then yields the file and line totals in the null group and the
     token counts in the others."""
     body = drop_bom("body")
-    rows = text_files.select(
+    # Count lines and split tokens once per body, below the explode; in the
+    # same select the line count would be evaluated again for every token.
+    per_body = text_files.select(
         line_count(body).alias("lines"),
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), tokenize_whitespace(body))).alias("word"))
+        F.concat(F.array(F.lit(None).cast("string")), tokenize_whitespace(body)).alias("words"))
+    # The array always holds the null file row, so explode_outer yields the
+    # same rows; a plain explode lets the optimizer infer a non-empty filter
+    # that tokenises every body a second time, ahead of the scan's spread.
+    rows = per_body.select("lines", F.explode_outer("words").alias("word"))
     per_word = rows.groupBy("word").agg(
         _count().alias("n"), F.sum(F.when(F.col("word").isNull(), F.col("lines"))).alias("lines"))
     is_file = F.col("word").isNull()
