@@ -53,11 +53,9 @@ def merge_by_arrival_date(spark: SparkSession, records: DataFrame, archive_files
     staging = f"{table.path}/_staging-{uuid.uuid4().hex[:12]}"
     per_day(ops.counted_pages(tagged, "drop")).write.partitionBy("arrival_date").parquet(staging)
     staged = spark.read.schema(f"{table.schema}, arrival_date string").parquet(staging)
-    merged = []
-    for day in pending:
-        if table.merge(staged.where(F.col("arrival_date") == day).drop("arrival_date"), day):
-            merged.append(day)
-    return merged
+    # Each day's slice already holds one row per key: merge it as it is.
+    return table.merge_all([(day, staged.where(F.col("arrival_date") == day).drop("arrival_date"))
+                            for day in pending], summed=True)
 
 
 def _daily_site_stats(pages: DataFrame) -> DataFrame:

@@ -38,6 +38,24 @@ def test_compaction_keeps_the_sums(spark, tmp_path):
     assert any(p.name.startswith("base-") for p in (tmp_path / "t").iterdir())
 
 
+def test_merging_many_batches_at_once_compacts_and_skips_repeats(spark, tmp_path):
+    from crawltally.streaming.store import StoredTable
+    table = StoredTable(spark, str(tmp_path / "t"), ["word"], ["word_count"], "word string, word_count bigint",
+                        compact_every=3)
+    rows = {day: [("a", 1), (f"w{day % 3}", day)] for day in range(8)}
+    batches = [(f"day-{day}", spark.createDataFrame(r, "word string, word_count bigint")) for day, r in rows.items()]
+    # day-2 comes twice in one call: only its first copy counts.
+    merged = table.merge_all(batches[:3] + [batches[2]] + batches[3:], summed=True)
+    assert merged == [f"day-{day}" for day in range(8)]
+    assert table.merge_all(batches, summed=True) == []
+    expected = {}
+    for r in rows.values():
+        for word, n in r:
+            expected[word] = expected.get(word, 0) + n
+    assert sorted(tuple(r) for r in table.read().collect()) == sorted(expected.items())
+    assert sum(p.name.startswith("base-") for p in (tmp_path / "t").iterdir()) == 2
+
+
 def test_word_count_stream_with_restarts(spark, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
