@@ -24,6 +24,8 @@ from crawltally.functions import payload_text
 from crawltally.streaming.store import StoredTable, site_stats_table, site_word_table
 
 _MICROS_PER_DAY = 86_400_000_000
+# Most archive files whose (file, arrival_date) rows are broadcast to the join.
+MAX_BROADCAST_FILES = 500_000
 
 
 def arrival_dates(archive_files: DataFrame) -> DataFrame:
@@ -49,7 +51,14 @@ def merge_by_arrival_date(spark: SparkSession, records: DataFrame, archive_files
     pending = _pending_dates(files, table)
     if not pending:
         return []
-    tagged = records.join(files.where(F.col("arrival_date").isin(pending)), "file")
+    pending_files = files.where(F.col("arrival_date").isin(pending))
+    # One short row per archive file: broadcast it when its count proves it
+    # small, so records (a single file may hold a large share of them) are
+    # not shuffled by file.  Past the bound the join shuffles, and adaptive
+    # execution splits a skewed file's partition.
+    if pending_files.count() <= MAX_BROADCAST_FILES:
+        pending_files = F.broadcast(pending_files)
+    tagged = records.join(pending_files, "file")
     staging = f"{table.path}/_staging-{uuid.uuid4().hex[:12]}"
     per_day(ops.counted_pages(tagged, "drop")).write.partitionBy("arrival_date").parquet(staging)
     staged = spark.read.schema(f"{table.schema}, arrival_date string").parquet(staging)

@@ -122,3 +122,12 @@ def test_daily_merge_equals_full_recount_and_reruns_change_nothing(spark, sf001,
     full = ops.site_stats(ops.counted_pages(crawl_records(spark, sf001), "drop"))
     assert first == again == sorted(tuple(r) for r in full.select(
         "host", "page_count", "total_bytes", "avg_size").collect())
+
+
+def test_daily_merge_without_broadcast_gives_the_same_table(spark, data_root, tmp_path, monkeypatch):
+    from crawltally.streaming import upsert
+    odd = os.path.join(data_root, "odd")  # nulls, repeated rows and repeated files
+    broadcast = sorted(tuple(r) for r in incremental.site_stats_upsert(spark, odd, str(tmp_path / "b")).collect())
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_FILES", 0)
+    shuffled = sorted(tuple(r) for r in incremental.site_stats_upsert(spark, odd, str(tmp_path / "s")).collect())
+    assert broadcast == shuffled and broadcast
