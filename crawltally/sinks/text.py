@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawltally.operators.report import report_blocks
+from crawltally.session import checkpoint_dir
+
+# Most input splits whose offsets are broadcast when numbering lines.
+MAX_BROADCAST_SPLITS = 500_000
+
 
 def write_lines(df: DataFrame, value: str, path: str) -> None:
     df.select(F.col(value).alias("value")).write.mode("errorifexists").text(path)
@@ -50,8 +55,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Only LF ends a line.  Each input split is numbered by its offset (a small
     per-split table) plus the row's index within the split, so no task ever
-    holds the whole output.  The split table is joined back as adaptive
-    execution decides from its measured size (a broadcast when small)."""
+    holds the whole output.  The split table is written once to the shared
+    checkpoint folder and broadcast when its row count proves it small, so
+    the lines are not shuffled; past the bound the join shuffles."""
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_name").alias("_f"),
                      F.col("_metadata.file_block_start").alias("_b"),
@@ -61,5 +67,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     order = Window.orderBy("_f", "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_f", "_b", "_m0",
                             F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_o"))
+    checkpoint_dir(spark)
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     numbered = lines.join(offsets, ["_f", "_b"])
     return numbered.select((F.col("_o") + F.col("_m") - F.col("_m0")).cast("bigint").alias("line_no"), "line")

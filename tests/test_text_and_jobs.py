@@ -66,6 +66,18 @@ def test_job_word_count_mixed_endings(spark, mixed_endings_folder, tmp_path):
     assert numbered == list(enumerate(MIXED_ENDINGS_WORD_COUNT.splitlines()))
 
 
+def test_numbered_lines_without_broadcast(spark, tmp_path, monkeypatch):
+    from crawltally.sinks import text as sinks
+    out = str(tmp_path / "out")
+    # Several part files, numbered over their concatenation in name order.
+    spark.createDataFrame([(f"line {i}",) for i in range(50)], "value string").repartition(6).write.text(out)
+    expected = [line for part in sorted(os.listdir(out)) if part.startswith("part-")
+                for line in open(os.path.join(out, part), encoding="utf-8").read().splitlines()]
+    monkeypatch.setattr(sinks, "MAX_BROADCAST_SPLITS", 0)
+    numbered = sorted((r.line_no, r.line) for r in read_numbered_lines(spark, out).collect())
+    assert numbered == list(enumerate(expected))
+
+
 def test_existing_output_folder_is_refused_and_untouched(spark, mixed_endings_folder, tmp_path):
     out = tmp_path / "out"
     out.mkdir()
