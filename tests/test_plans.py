@@ -49,3 +49,21 @@ def test_word_totals_aggregate_partially_before_the_shuffle(spark, sf001):
     text = plan(crawl.site_word_counts(spark, sf001))
     assert "partial_count" in text
     assert "hashpartitioning(host" in text and "word" in text.split("hashpartitioning(host")[1].split(")")[0]
+
+
+TOKEN_QUERIES = [(corpus, "word_count"), (corpus, "corpus_token_totals"), (corpus, "text_latin_word_count"),
+                 (crawl, "site_word_counts"), (crawl, "page_word_counts"), (crawl, "top_words_per_site"),
+                 (crawl, "site_report"), (crawl, "archive_word_count"), (crawl, "global_top_words"),
+                 (crawl, "site_vocabulary_size")]
+
+
+@pytest.mark.parametrize("mod,name", TOKEN_QUERIES, ids=[n for _, n in TOKEN_QUERIES])
+def test_texts_are_split_once_per_text_not_per_token(spark, sf001, mod, name):
+    text = plan(getattr(mod, name)(spark, sf001))
+    nodes = text.splitlines()
+    # No filter splits the texts (an inferred non-empty filter would split
+    # every text a second time) ...
+    assert not any("Filter" in n and "split(" in n for n in nodes)
+    # ... and nothing above the explode splits them (that would run once per token).
+    generate = next(i for i, n in enumerate(nodes) if "Generate" in n)
+    assert not any("split(" in n for n in nodes[:generate])
