@@ -26,6 +26,17 @@ def test_stored_table_merge_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 4), ("b", 4)]
 
 
+def test_reading_a_stored_table_writes_nothing(spark, tmp_path):
+    path = tmp_path / "table"
+    assert word_count_table(spark, str(path)).read().collect() == []
+    assert not path.exists()
+    batch = spark.createDataFrame([("a", 1)], "word string, word_count bigint")
+    assert word_count_table(spark, str(path)).merge(batch, "day-1")
+    before = sorted(p.name for p in path.rglob("*"))
+    assert [tuple(r) for r in word_count_table(spark, str(path)).read().collect()] == [("a", 1)]
+    assert sorted(p.name for p in path.rglob("*")) == before
+
+
 def test_compaction_keeps_the_sums(spark, tmp_path):
     from crawltally.streaming.store import StoredTable
     table = StoredTable(spark, str(tmp_path / "t"), ["word"], ["word_count"], "word string, word_count bigint",
