@@ -86,3 +86,11 @@ def test_word_page_frequency_is_at_most_occurrences(spark, sf001):
     pages = dict(tuple(r) for r in crawl.site_page_count(spark, sf001).collect())
     assert set(freq) == set(occ)
     assert all(1 <= freq[k] <= occ[k] and freq[k] <= pages[k[0]] for k in freq)
+
+
+def test_corpus_totals_count_every_file_even_without_a_body(spark):
+    bodies = [("a.txt", "one two\r\nthree\rone\n"), ("b.txt", ""), ("c.txt", None), ("d.txt", "\ufeffone  x"),
+              ("e.txt", "\n\n")]
+    totals = ops.corpus_token_totals(spark.createDataFrame(bodies, "file string, body string")).first()
+    # 3 + 0 + 0 + 1 + 2 lines; tokens one two three one one x.
+    assert tuple(totals) == (5, 6, 6, 4)
