@@ -50,6 +50,8 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
 def order_sketches(shingles: np.ndarray, plan=SKETCHES) -> np.ndarray:
     """The text's sketches, one 64-bit hash for each hash order."""
     n, out = len(shingles), []
+    if not n:
+        return np.empty(0, np.uint64)
     for family, (orders, take, longest) in enumerate(plan):
         if n < take and family < len(plan) - 1 or longest and n > longest:
             continue
@@ -62,7 +64,7 @@ def order_sketches(shingles: np.ndarray, plan=SKETCHES) -> np.ndarray:
             for i in range(take):
                 sketch = mix(sketch + kept[:, i])
             out.append(sketch)
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+    return np.concatenate(out)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
