@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from crawltally.llm.words import mix, rows_of
 
-WORDS_CACHED = 1 << 18  # entries of a task's word cache; a full cache starts anew
+SHARD_DOCUMENTS = 20_000
+WORDS_CACHED = 1 << 20  # entries of a task's word cache; a full cache starts anew
 
 
 class PerfectHash:
@@ -118,34 +119,45 @@ class Shard:
 
 
 def word_encoder(spec: str, id_type: str):
-    """text -> ids for tokenizers that drop white space, in which no token
-    spans two words: each distinct word is encoded once."""
+    """texts -> ids, encoding each distinct word once.  For tokenizers that
+    drop white space, ignore case and never join punctuation to letters or
+    digits: a word's ids then don't depend on its neighbours, its capitals or a
+    final full stop or comma."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     from tokenizers import Tokenizer
     tokenizer, known = Tokenizer.from_str(spec), {}
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        words = text.split()
-        fresh = list(set(words).difference(known))
-        if fresh:
-            if len(known) + len(fresh) > WORDS_CACHED:
-                known.clear()
-                fresh = list(set(words))
-            found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
-            known.update(zip(fresh, (np.array(x.ids, id_type).tobytes() for x in found), strict=True))
-        return b"".join(map(known.__getitem__, words))
+    def learn(words: set[bytes]) -> None:
+        stems = {}
+        for word in words:
+            stem = word[:-1] if word.endswith((b".", b",")) else word
+            stems[word] = stem.lower() if stem.isalnum() else word
+        fresh = list({*stems.values(), b".", b","}.difference(known))
+        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
+        known.update(zip(fresh, (np.array(x.ids, id_type).tobytes() for x in found), strict=True))
+        for word, stem in stems.items():
+            if word not in known:
+                known[word] = known[stem] + (known[word[-1:]] if len(word) > len(stem) else b"")
+
+    def encode(texts: list[bytes]) -> Iterator[bytes]:
+        split = [text.split() for text in texts]
+        words = set().union(*split)
+        if len(known) > WORDS_CACHED:
+            known.clear()
+        learn(words.difference(known))
+        return (b"".join(map(known.__getitem__, words)) for words in split)
 
     return encode
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, key: str = "doc_id",
-                text: str = "text") -> DataFrame:
+                text: str = "text", shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
     """Encode every text and write the store to ``folder``; returns its list
     of shards, which is also stored there.
 
-    The tokenizer must drop white space.  A null text is empty; every document
+    The tokenizer must suit ``word_encoder``.  A null text is empty; every document
     ends with ``end_id``.  Keys are 64-bit integers: rows without one are left
     out, and rows that share a key follow each other, found together.
 
@@ -168,8 +180,8 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
         to, place = _folder(folder)
         with to.open_output_stream(f"{place}/{name}.ids") as payload:
             for some, texts in rows_of(batches):
-                for value in texts:
-                    at += payload.write(encode(value or b"") + end) // id_bytes
+                for ids in encode([value or b"" for value in texts]):
+                    at += payload.write(ids + end) // id_bytes
                     ends.append(at)
                 keys += some
         with to.open_output_stream(f"{place}/{name}.index") as index:
@@ -177,9 +189,10 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
         if keys:
             yield pa.RecordBatch.from_pylist([{"shard": name, "first_key": keys[0], "last_key": keys[-1], "documents": len(keys), "ids": at, "id_bytes": id_bytes}])
 
+    shards = docs.select(key).count() // shard_documents + 1
     rows = (docs.where(F.col(key).isNotNull())
             .select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-            .repartitionByRange("key").sortWithinPartitions("key", "text"))
+            .repartitionByRange(shards, "key").sortWithinPartitions("key", "text"))
     rows.mapInArrow(run, "shard string, first_key long, last_key long, documents long, ids long, id_bytes long").write.parquet(f"{folder}/shards")
     return open_store(spark, folder)
 
