@@ -219,7 +219,8 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
                     pa.schema({"key": pa.int64(), "start": pa.int64(), "token_ids": pa.binary()}))
 
     shards = open_store(spark, folder).select("shard", "id_bytes", "ids_before")
-    return shards.repartition(F.col("shard")).mapInArrow(run, "key long, start long, token_ids binary")
+    # With a stated number of partitions Spark doesn't merge these few rows into one task.
+    return shards.repartition(max(1, shards.count()), "shard").mapInArrow(run, "key long, start long, token_ids binary")
 
 
 def fetch(spark: SparkSession, folder: str, keys: list[int]) -> dict[int, list[bytes]]:

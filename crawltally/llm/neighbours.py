@@ -30,10 +30,10 @@ BLOCK = 20_000  # vectors or queries that one task compares at a time
 def neighbour_graph(x: np.ndarray, links: int = 16) -> np.ndarray:
     """The numbers of each vector's nearest others."""
     links, out = min(links, len(x) - 1), []
-    for start in range(0, len(x), 1000):
-        near = x[start : start + 1000] @ x.T
+    for start in range(0, len(x), 100):
+        near = x[start : start + 100] @ x.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
-        out.append(np.argpartition(-near, links - 1, axis=1)[:, :links])
+        out.append(np.argpartition(near, len(x) - links, axis=1)[:, len(x) - links :])
     return np.concatenate(out)
 
 
@@ -75,7 +75,10 @@ def fit_router(x: np.ndarray, graph: np.ndarray, part: np.ndarray, rounds: int =
     """Weights of a softmax classifier from a vector to the parts of its
     neighbours and its own."""
     parts = int(part.max()) + 1
-    goal = np.eye(parts)[np.c_[part, part[graph]]].mean(1)
+    goal = np.eye(parts)[part]
+    for near in graph.T:
+        goal[np.arange(len(goal)), part[near]] += 1
+    goal /= 1 + graph.shape[1]
     weights, speed = np.zeros((x.shape[1], parts)), 0.0
     for _ in range(rounds):
         scores = x @ weights
@@ -124,9 +127,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     spark = vectors.sparkSession
     rows, asked = _rows(vectors, key, vector).dropDuplicates(["id"]), _rows(queries, key, vector).dropDuplicates(["id"])
     longest = rows.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    few = rows.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
+    few = rows.orderBy(F.xxhash64("id"), "id").limit(sample).select("v").toArrow().column(0).combine_chunks()
     result = "query_id long, id long, score double"
-    if not few:
+    if not len(few):
         return spark.createDataFrame([], result).selectExpr("query_id", "1 as rank", "id", "score")
 
     def routed(v: np.ndarray, stored: bool) -> np.ndarray:
@@ -136,7 +139,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
         v = v / np.sqrt(longest)
         return np.c_[v, np.sqrt(np.maximum(0, 1 - (v * v).sum(1))), np.ones(len(v))]
 
-    x = routed(np.array([row.v for row in few]), True)
+    x = routed(few.flatten().to_numpy().reshape(len(few), -1), True)
     if len(x) < 20 * parts:
         weights, visited = np.zeros((x.shape[1], 1)), 1
     else:
