@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame operators over archive records and text files."""
 
 from crawltally.operators.counts import (
+    file_arrival_delay,
     archive_latin_word_count,
     archive_word_count,
     corpus_token_totals,
@@ -15,6 +16,7 @@ from crawltally.operators.counts import (
     site_avg_size_legacy,
     site_distinct_urls,
     site_page_count,
+    site_languages,
     site_page_size_quantiles,
     site_stats,
     site_vocabulary_size,
@@ -41,12 +43,13 @@ from crawltally.operators.records import (
 from crawltally.operators.report import report_blocks, site_report
 
 __all__ = [
+    "file_arrival_delay",
     "PLAIN_TEXT", "archive_latin_word_count", "archive_word_count", "bad_url_records",
     "corpus_token_totals", "counted_pages", "file_record_counts", "file_site_stats",
     "filter_plain_text", "global_top_k", "host_word_rows", "is_plain_text",
     "latin_word_count", "latin_word_rows", "mime_type_counts", "page_word_counts", "record_headers",
     "record_texts", "report_blocks", "site_avg_size", "site_avg_size_legacy",
-    "site_distinct_urls", "site_page_count", "site_page_size_quantiles", "site_report", "site_stats",
+    "site_distinct_urls", "site_page_count", "site_languages", "site_page_size_quantiles", "site_report", "site_stats",
     "site_vocabulary_size", "site_word_counts", "site_word_page_frequency", "spread", "text_file_latin_word_count",
     "text_file_word_count", "token_rows", "top_k_per_group", "top_words",
     "unique_records", "with_host", "with_position", "word_count",

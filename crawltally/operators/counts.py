@@ -7,7 +7,7 @@ to one row per map task before it crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawltally.functions import (
@@ -145,6 +145,38 @@ def site_word_page_frequency(pages: DataFrame) -> DataFrame:
             .groupBy("host", "word").agg(_count().alias("pages")))
 
 
+def site_languages(pages: DataFrame) -> DataFrame:
+    """(host, language, page_count, avg_size): plain-text pages by the value of
+    their WARC-Identified-Content-Language header, its name in any case and its
+    value as written; the first one that isn't null, else null."""
+    found = F.filter("headers", lambda h: (F.lower(h["name"]) == "warc-identified-content-language") & h["value"].isNotNull())
+    return (pages.select("host", F.get(found, F.lit(0))["value"].alias("language"), "content_length")
+            .groupBy("host", "language").agg(_count().alias("page_count"), F.sum("content_length").alias("bytes"))
+            .select("host", "language", "page_count", F.expr("bytes div page_count").alias("avg_size")))
+
+
+def file_arrival_delay(files: DataFrame, records: DataFrame, watermark_hours: int = 24) -> DataFrame:
+    """Per archive file, how late it and its records came.
+
+    ``newest`` is the latest fetch time in files that arrived strictly before.
+    ``late_records`` are older than that by more than the watermark, so a stream
+    with this watermark could drop them; ``needed_watermark_us`` is the smallest
+    watermark that would keep them all."""
+    spans = records.groupBy("file").agg(_count().alias("records"), F.max("warc_date").alias("last"), F.min("warc_date").alias("first"))
+    arrived = F.unix_micros("arrived_at")
+    before = Window.orderBy(arrived).rangeBetween(Window.unboundedPreceding, -1)  # one row for each file
+    known = (files.select("file", "arrived_at", "created_at").join(spans, "file", "left")
+             .withColumn("newest", F.max("last").over(before)))
+    limit = F.col("newest") - F.expr(f"interval {watermark_hours} hours")
+    late = (records.select("file", "warc_date").join(known.select("file", limit.alias("oldest")), "file")
+            .where("warc_date < oldest").groupBy("file").agg(_count().alias("late_records")))
+    needed = F.greatest(F.unix_micros("newest") - F.unix_micros("first"), F.lit(0))
+    return known.join(late, "file", "left").select(
+        "file", "arrived_at", (arrived - F.unix_micros("created_at")).alias("delay_us"),
+        F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("late_records", F.lit(0)).alias("late_records"),
+        F.coalesce(needed, F.lit(0)).alias("needed_watermark_us"))
+
+
 def site_page_size_quantiles(pages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per host: page_count, smallest, median, 90th percentile and largest
     declared page size.  The two percentiles are approximate: each is a

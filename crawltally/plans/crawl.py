@@ -283,6 +283,52 @@ SITE_WORD_PAGE_FREQUENCY_SQL = (f"WITH {PAGES_CTE}, pw AS (SELECT host, unnest(l
                                 f"SELECT host, word, count(*) AS pages FROM pw GROUP BY host, word")
 
 
+def site_top_words_by_page_frequency(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS_K) -> DataFrame:
+    """The k Latin words found on the most pages of each host, ties to the
+    smaller word: a word repeated on a few pages doesn't lead."""
+    top = ops.top_words(site_word_page_frequency(spark, tables_dir), k, count_col="pages")
+    return top.select("host", F.col("rank").cast("int"), "word", F.col("pages").alias("page_frequency"))
+
+
+SITE_TOP_WORDS_BY_PAGE_FREQUENCY_SQL = f"""
+WITH f AS ({SITE_WORD_PAGE_FREQUENCY_SQL}),
+r AS (SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY pages DESC, word) AS INTEGER) AS rank, word, pages FROM f)
+SELECT * FROM r WHERE rank <= {TOP_WORDS_K}
+"""
+
+
+def site_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and identified language, plain-text pages and their mean size."""
+    return ops.site_languages(_pages(spark, tables_dir))
+
+
+SITE_LANGUAGES_SQL = f"""
+WITH {PAGES_CTE},
+l AS (SELECT host, content_length, list_filter(headers, lambda h: lower(h.name) = 'warc-identified-content-language'
+             AND h.value IS NOT NULL)[1].value AS language FROM pages)
+SELECT host, language, count(*) AS page_count, CAST(sum(content_length) // count(*) AS BIGINT) AS avg_size
+FROM l GROUP BY host, language
+"""
+
+
+def file_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file, its delay and late records, to size stream triggers
+    and watermarks."""
+    return ops.file_arrival_delay(archive_files(spark, tables_dir), crawl_records(spark, tables_dir))
+
+
+FILE_ARRIVAL_DELAY_SQL = """
+WITH n AS (SELECT a.file, a.arrived_at, a.created_at,
+                  (SELECT max(r.warc_date) FROM crawl_records r JOIN archive_files b ON r.file = b.file
+                   WHERE b.arrived_at < a.arrived_at) AS newest
+           FROM archive_files a)
+SELECT n.file, n.arrived_at, epoch_us(n.arrived_at) - epoch_us(n.created_at) AS delay_us, count(r.file) AS records,
+       count(*) FILTER (WHERE r.warc_date < n.newest - INTERVAL 24 HOURS) AS late_records,
+       coalesce(greatest(epoch_us(n.newest) - epoch_us(min(r.warc_date)), 0), 0) AS needed_watermark_us
+FROM n LEFT JOIN crawl_records r ON r.file = n.file GROUP BY n.file, n.arrived_at, n.created_at, n.newest
+"""
+
+
 def site_page_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, page count and the spread of page sizes: smallest, median,
     90th percentile and largest."""

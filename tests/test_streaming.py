@@ -142,3 +142,14 @@ def test_daily_merge_without_broadcast_gives_the_same_table(spark, data_root, tm
     monkeypatch.setattr(upsert, "MAX_BROADCAST_FILES", 0)
     shuffled = sorted(tuple(r) for r in incremental.site_stats_upsert(spark, odd, str(tmp_path / "s")).collect())
     assert broadcast == shuffled and broadcast
+
+
+def test_streams_with_own_checkpoints_share_a_table(spark, tmp_path):
+    """Two input folders, each with its own checkpoint, add up in one table."""
+    for name, text in (("one", "a\n"), ("two", "b b\n")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "x.txt").write_text(text)
+        for _ in range(2):
+            streams.stream_word_count(spark, str(tmp_path / name), str(tmp_path / "table"), str(tmp_path / f"{name}-checkpoint"))
+    table = word_count_table(spark, str(tmp_path / "table"))
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2)]

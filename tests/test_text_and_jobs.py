@@ -143,3 +143,16 @@ def test_line_offsets_in_byte_ranges_equal_whole_file(spark, tmp_path, range_byt
     ranged = sorted(tuple(r) for r in read_text_offsets(spark, str(folder), range_bytes=range_bytes).collect())
     assert ranged == whole
     assert ("a.txt", 0, "ab") in whole and ("e.txt.gz", 4, "file") in whole
+
+
+@pytest.mark.parametrize("range_bytes", [4, 1 << 20])
+def test_line_offsets_follow_the_name_not_the_size(spark, tmp_path, range_bytes):
+    """Both readers agree on a file with nothing but a byte order mark and on
+    gzip data under another name, in one range or many."""
+    (tmp_path / "mark.txt").write_bytes(b"\xef\xbb\xbf")
+    (tmp_path / "plain #1 %.txt").write_bytes(b"\xef\xbb\xbfone\r\ntwo\n\nlast")
+    (tmp_path / "packed.txt").write_bytes(gzip.compress(b"x\n", mtime=0))
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"y\nz"))
+    offsets = read_text_offsets(spark, str(tmp_path), range_bytes=range_bytes).select("line").collect()
+    lines = read_text(spark, str(tmp_path)).select("line").collect()
+    assert sorted(r.line for r in offsets) == sorted(r.line for r in lines)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import gzip
+
 import pytest
 
 from crawltally.sources.warc import read_record_headers, read_warc
@@ -106,3 +108,17 @@ def test_balanced_read_gives_the_same_records(spark, tmp_path):
     balanced = read_warc(spark, folder, balance=True)
     assert "REBALANCE" in balanced._jdf.queryExecution().executedPlan().toString().upper()
     assert rows(balanced) == EXPECTED
+
+
+@pytest.mark.parametrize("reader", [read_warc, read_record_headers])
+@pytest.mark.parametrize("damage", ["cut", "checksum"])
+def test_damaged_gzip_fails_naming_the_file(spark, tmp_path, damage, reader):
+    # Archives damaged on purpose for this test.
+    data = bytearray(gzip.compress(record("http://x.example/", "text/plain", b"hello " * 500)))
+    if damage == "cut":
+        del data[-30:]
+    else:
+        data[-8] ^= 255
+    (tmp_path / "broken-archive.warc.gz").write_bytes(bytes(data))
+    with pytest.raises(Exception, match="broken-archive.warc.gz: damaged gzip data"):
+        reader(spark, str(tmp_path)).collect()
