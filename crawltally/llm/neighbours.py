@@ -33,7 +33,7 @@ def neighbour_graph(x: np.ndarray, links: int = 16) -> np.ndarray:
     for start in range(0, len(x), 100):
         near = x[start : start + 100] @ x.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
-        out.append(np.argpartition(near, len(x) - links, axis=1)[:, len(x) - links :])
+        out.append(np.argpartition(near, len(x) - links, axis=1)[:, len(x) - links :].copy())
     return np.concatenate(out)
 
 
