@@ -15,6 +15,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
 import numpy as np
@@ -118,11 +119,15 @@ class Shard:
         return range(number, int(np.searchsorted(self.keys, self.keys[number], "right")))
 
 
+@lru_cache(maxsize=1)
 def word_encoder(spec: str, id_type: str):
     """texts -> ids, encoding each distinct word once.  For tokenizers that
     drop white space, ignore case and never join punctuation to letters or
     digits: a word's ids then don't depend on its neighbours, its capitals or a
-    final full stop or comma."""
+    final full stop or comma.
+
+    Kept from task to task, so that a Python worker knows the words of its
+    earlier shards."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     from tokenizers import Tokenizer
     tokenizer, known = Tokenizer.from_str(spec), {}
