@@ -1,10 +1,12 @@
 """Merging each day's newly arrived archive files into stored tables.
 
 A batch is every record of the archive files whose ``arrived_at`` falls on
-one UTC date.  Batches merge in date order into a ``StoredTable`` keyed by
-host (or host and word), and each date is recorded in the table's commit
-log, so merging a day again changes nothing and the stored table always
-equals a full recount of the merged days.
+one UTC date and which no earlier batch held.  Batches merge in date order
+into a ``StoredTable`` keyed by host (or host and word).  The files of each
+merge are listed beside the table and count as merged once their batch is in
+the commit log, so merging a day again changes nothing, a file listed after
+its day was merged is still added, and the stored table always equals a full
+recount of the files merged.
 
 All pending days are aggregated in one pass over the records, by (day,
 key), and written to a staging folder beside the table, partitioned by
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawltally import operators as ops
@@ -26,6 +28,7 @@ from crawltally.streaming.store import StoredTable, site_stats_table, site_word_
 _MICROS_PER_DAY = 86_400_000_000
 # Most archive files whose (file, arrival_date) rows are broadcast to the join.
 MAX_BROADCAST_FILES = 500_000
+_FILES = "_files"
 
 
 def arrival_dates(archive_files: DataFrame) -> DataFrame:
@@ -34,24 +37,36 @@ def arrival_dates(archive_files: DataFrame) -> DataFrame:
     return archive_files.select("file", F.date_from_unix_date(day).cast("string").alias("arrival_date"))
 
 
-def _pending_dates(files: DataFrame, table: StoredTable) -> list[str]:
-    # One small row per distinct date: the merge schedule, not data.
-    dates = [r.arrival_date for r in files.select("arrival_date").distinct().orderBy("arrival_date").collect()]
-    done = table.committed_keys(dates)
-    return [d for d in dates if d not in done]
+def _batch_key(day: Column, merge: Column) -> Column:
+    return F.concat_ws("/", day, merge)
+
+
+def _unmerged(files: DataFrame, table: StoredTable) -> DataFrame:
+    """The archive files that no committed batch held."""
+    path = f"{table.path}/{_FILES}"
+    if not table.exists(path):
+        return files
+    listed = files.sparkSession.read.schema("file string, arrival_date string, merge string").parquet(path)
+    merged = (listed.withColumn("batch_key", _batch_key(F.col("arrival_date"), F.col("merge")))
+              .join(table.committed(), "batch_key", "left_semi"))
+    return files.join(merged.select("file"), "file", "left_anti")
 
 
 def merge_by_arrival_date(spark: SparkSession, records: DataFrame, archive_files: DataFrame,
                           table: StoredTable, per_day) -> list[str]:
-    """Merge the records of each pending arrival date, in date order, into
-    ``table``.  ``per_day(pages)`` aggregates counted pages (which carry an
+    """Merge the records of all files not merged yet, by arrival date and in
+    date order, into ``table``.  ``per_day(pages)`` aggregates counted pages (which carry an
     ``arrival_date`` column) by arrival_date and the table's keys.  Returns
     the dates merged by this call."""
-    files = arrival_dates(archive_files)
-    pending = _pending_dates(files, table)
+    merge = uuid.uuid4().hex
+    listed = f"{table.path}/{_FILES}/merge={merge}"
+    unmerged = _unmerged(arrival_dates(archive_files), table)
+    # One small row per distinct date: the merge schedule, not data.
+    pending = [r.arrival_date for r in unmerged.select("arrival_date").distinct().orderBy("arrival_date").collect()]
     if not pending:
         return []
-    pending_files = files.where(F.col("arrival_date").isin(pending))
+    unmerged.write.parquet(listed)
+    pending_files = spark.read.schema("file string, arrival_date string").parquet(listed)
     # One short row per archive file: broadcast it when its count proves it
     # small, so records (a single file may hold a large share of them) are
     # not shuffled by file.  Past the bound the join shuffles, and adaptive
@@ -63,8 +78,9 @@ def merge_by_arrival_date(spark: SparkSession, records: DataFrame, archive_files
     per_day(ops.counted_pages(tagged, "drop")).write.partitionBy("arrival_date").parquet(staging)
     staged = spark.read.schema(f"{table.schema}, arrival_date string").parquet(staging)
     # Each day's slice already holds one row per key: merge it as it is.
-    return table.merge_all([(day, staged.where(F.col("arrival_date") == day).drop("arrival_date"))
-                            for day in pending], summed=True)
+    table.merge_all([(f"{day}/{merge}", staged.where(F.col("arrival_date") == day).drop("arrival_date"))
+                     for day in pending], summed=True)
+    return pending
 
 
 def _daily_site_stats(pages: DataFrame) -> DataFrame:
@@ -74,8 +90,7 @@ def _daily_site_stats(pages: DataFrame) -> DataFrame:
 
 
 def _daily_site_word_counts(pages: DataFrame) -> DataFrame:
-    texts = ops.spread(pages.select("arrival_date", "host", "payload"))
-    return (ops.latin_word_rows(texts, payload_text("payload"), "arrival_date", "host")
+    return (ops.latin_word_rows(pages, payload_text("payload"), "arrival_date", "host")
             .groupBy("arrival_date", "host", "word").agg(F.count(F.lit(1)).alias("word_count")))
 
 
@@ -87,5 +102,6 @@ def merge_site_stats(spark: SparkSession, records: DataFrame, archive_files: Dat
 
 def merge_site_word_counts(spark: SparkSession, records: DataFrame, archive_files: DataFrame,
                            table_path: str) -> list[str]:
+    records = ops.spread(records.select("file", "mime", "url", "payload"))
     return merge_by_arrival_date(spark, records, archive_files, site_word_table(spark, table_path),
                                  _daily_site_word_counts)

@@ -3,17 +3,20 @@ however arrivals are batched."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawltally import operators as ops
 from crawltally.plans import incremental
 from crawltally.plans.tables import crawl_records
 from crawltally.streaming import jobs as streams
-from crawltally.streaming.store import word_count_table
+from crawltally.streaming import upsert
+from crawltally.streaming.store import StoredTable, site_stats_table, word_count_table
 from tests.archives import SAMPLE_SITE_STATS, write_sample_archives
 
 
@@ -38,7 +41,6 @@ def test_reading_a_stored_table_writes_nothing(spark, tmp_path):
 
 
 def test_compaction_keeps_the_sums(spark, tmp_path):
-    from crawltally.streaming.store import StoredTable
     table = StoredTable(spark, str(tmp_path / "t"), ["word"], ["word_count"], "word string, word_count bigint",
                         compact_every=3)
     for day in range(7):
@@ -50,7 +52,6 @@ def test_compaction_keeps_the_sums(spark, tmp_path):
 
 
 def test_merging_many_batches_at_once_compacts_and_skips_repeats(spark, tmp_path):
-    from crawltally.streaming.store import StoredTable
     table = StoredTable(spark, str(tmp_path / "t"), ["word"], ["word_count"], "word string, word_count bigint",
                         compact_every=3)
     rows = {day: [("a", 1), (f"w{day % 3}", day)] for day in range(8)}
@@ -136,7 +137,6 @@ def test_daily_merge_equals_full_recount_and_reruns_change_nothing(spark, sf001,
 
 
 def test_daily_merge_without_broadcast_gives_the_same_table(spark, data_root, tmp_path, monkeypatch):
-    from crawltally.streaming import upsert
     odd = os.path.join(data_root, "odd")  # nulls, repeated rows and repeated files
     broadcast = sorted(tuple(r) for r in incremental.site_stats_upsert(spark, odd, str(tmp_path / "b")).collect())
     monkeypatch.setattr(upsert, "MAX_BROADCAST_FILES", 0)
@@ -153,3 +153,30 @@ def test_streams_with_own_checkpoints_share_a_table(spark, tmp_path):
             streams.stream_word_count(spark, str(tmp_path / name), str(tmp_path / "table"), str(tmp_path / f"{name}-checkpoint"))
     table = word_count_table(spark, str(tmp_path / "table"))
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2)]
+
+
+def test_files_listed_after_their_day_was_merged_still_count(spark, tmp_path):
+    """Made-up records of three archive files; two of them arrive on one day."""
+    day = [datetime.datetime(2024, 5, d, 12, tzinfo=datetime.UTC) for d in (1, 2)]
+    files = spark.createDataFrame([("a", day[0]), ("b", day[1]), ("c", day[0])], "file string, arrived_at timestamp")
+    records = spark.createDataFrame(
+        [(file, "text/plain", f"http://{host}/", size) for file, host, size in (("a", "x", 10), ("b", "x", 20), ("c", "y", 5), ("c", "x", 1))],
+        "file string, mime string, url string, content_length bigint")
+    path = str(tmp_path / "stats")
+    assert upsert.merge_site_stats(spark, records, files.where("file <> 'c'"), path) == ["2024-05-01", "2024-05-02"]
+    assert upsert.merge_site_stats(spark, records, files, path) == ["2024-05-01"]
+    assert upsert.merge_site_stats(spark, records, files, path) == []
+    assert sorted(tuple(r) for r in site_stats_table(spark, path).read().collect()) == [("x", 3, 31), ("y", 1, 5)]
+
+
+def test_an_interrupted_merge_is_repeated(spark, tmp_path, monkeypatch):
+    day = datetime.datetime(2024, 5, 1, tzinfo=datetime.UTC)
+    files = spark.createDataFrame([("a", day)], "file string, arrived_at timestamp")
+    records = spark.createDataFrame([("a", "text/plain", "http://x/", 10)], "file string, mime string, url string, content_length bigint")
+    path = str(tmp_path / "stats")
+    with monkeypatch.context() as broken:
+        broken.setattr(StoredTable, "merge_all", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert.merge_site_stats(spark, records, files, path)
+    assert upsert.merge_site_stats(spark, records, files, path) == ["2024-05-01"]
+    assert [tuple(r) for r in site_stats_table(spark, path).read().collect()] == [("x", 1, 10)]
