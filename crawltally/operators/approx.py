@@ -3,32 +3,25 @@
 * Distinct words per host: theta sketches (``theta_sketch_agg``), built
   per task and merged, exact up to 4096 distinct words and within about
   1.6% relative standard error above.  No (host, word) shuffle.
-* Frequent words: Misra-Gries summaries of capacity m.  Each task
-  summarises its own rows (``summary_tasks``); summaries are merged in two
-  levels, first by (group, salt) and then by group, each merge followed by
-  the same reduction in Spark SQL.  A group never holds more than about
-  m * sqrt(tasks) counters in one task, however skewed the data, and every
-  estimate is within N/(m+1) below the true count.
+* Frequent words: frequent-item sketches (``approx_top_k``), built per task and
+  merged.  One that tracks m words misses each count by at most 2.7 / m of all
+  occurrences.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawltally.operators import summary_tasks
-from crawltally.operators.counts import host_word_rows, latin_word_rows
 from crawltally.functions import payload_text
+from crawltally.operators.counts import host_word_rows, latin_word_rows, site_word_counts
+from crawltally.operators.ranking import top_words
 from crawltally.session import checkpoint_dir
 
-cloudpickle.register_pickle_by_value(summary_tasks)
-
 THETA_LG_NOM_ENTRIES = 12  # 4096 entries: exact below, ~1.6% RSE above
-MAX_SALTS = 1024
+MAX_BROADCAST_HOSTS = 500_000
 
 
 def approx_site_vocabulary_size(pages: DataFrame) -> DataFrame:
@@ -39,72 +32,34 @@ def approx_site_vocabulary_size(pages: DataFrame) -> DataFrame:
             .select("host", F.theta_sketch_estimate("sk").cast("bigint").alias("approx_distinct_words")))
 
 
-def _reduce(df: DataFrame, keys: list[str], capacity: int) -> DataFrame:
-    """Merge counters by (keys, item) and apply the Misra-Gries reduction."""
-    summed = df.groupBy(*keys, "item").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    ranked = summed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("cnt").desc(), F.col("item"))))
-    head = ranked.where(F.col("_rn") <= capacity + 1)
-    cut = F.coalesce(F.max(F.when(F.col("_rn") == capacity + 1, F.col("cnt"))).over(Window.partitionBy(*keys)),
-                     F.lit(0))
-    return (head.withColumn("cnt", F.col("cnt") - cut).where(F.col("cnt") > 0)
-                .select(*keys, "item", "cnt"))
-
-
-def frequent_items(items: DataFrame, capacity: int, smallest: int = 0,
-                   flush_rows: int = summary_tasks.FLUSH_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Misra-Gries summaries of ``items`` (columns grp, item).  The per-task
-    summaries are computed when this is called.
-
-    Returns (counters, smallest, totals): counters (grp, item, cnt) with
-    cnt in [c - N/(capacity+1), c]; the ``smallest`` smallest items of each
-    group (grp, item); and each group's exact total (grp, n)."""
-    partitions = max(1, items.rdd.getNumPartitions())
-    salts = max(1, min(MAX_SALTS, math.isqrt(partitions - 1) + 1))
-    body = functools.partial(summary_tasks.partition_summaries, capacity=capacity,
-                             smallest=max(1, smallest), salts=salts, flush_rows=flush_rows)
-    summaries = items.select("grp", "item").mapInArrow(body, summary_tasks.SUMMARY_SCHEMA)
-    # Counters, smallest items and totals all come from the summaries: write
-    # them once to the shared checkpoint folder (they hold at most
-    # capacity + smallest + 1 rows per group and task) so that the input is
-    # scanned and summarised once, and a lost executor does not redo it.
-    checkpoint_dir(items.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    counters = summaries.where(F.col("kind") == summary_tasks.KIND_COUNTER)
-    level1 = _reduce(counters, ["grp", "salt"], capacity)
-    level2 = _reduce(level1.drop("salt"), ["grp"], capacity)
-    small = (summaries.where(F.col("kind") == summary_tasks.KIND_SMALLEST).select("grp", "item").distinct()
-             .withColumn("_rn", F.row_number().over(Window.partitionBy("grp").orderBy("item")))
-             .where(F.col("_rn") <= max(1, smallest)).select("grp", "item"))
-    totals = (summaries.where(F.col("kind") == summary_tasks.KIND_TOTAL)
-              .groupBy("grp").agg(F.sum("cnt").cast("bigint").alias("n")))
-    return level2, small, totals
-
-
-def approx_top_words(pages: DataFrame, k: int = 5, capacity: int = 1000) -> DataFrame:
+def approx_top_words(pages: DataFrame, k: int = 5, tracked: int = 10_000) -> DataFrame:
     """(host, rank, word, est_count): k words per host estimated to be the
-    most frequent.  Estimates are at most N/(capacity+1) below the true
-    count (N the host's total words); a host with fewer than k counters
-    left is filled with its smallest other words at estimate 0, which is
-    within the same bound."""
-    words = latin_word_rows(pages, payload_text("payload"), "host").select(
-        F.col("host").alias("grp"), F.col("word").alias("item"))
-    counters, small, _ = frequent_items(words, capacity, smallest=k)
-    candidates = counters.unionByName(small.withColumn("cnt", F.lit(0).cast("bigint")))
-    best = candidates.groupBy("grp", "item").agg(F.max("cnt").alias("cnt"))
-    ranked = best.withColumn("rank", F.row_number().over(
-        Window.partitionBy("grp").orderBy(F.col("cnt").desc(), F.col("item"))))
-    return ranked.where(F.col("rank") <= k).select(
-        F.col("grp").alias("host"), F.col("rank").cast("int"), F.col("item").alias("word"),
-        F.col("cnt").alias("est_count"))
-
-
-def approx_frequent_words(texts: DataFrame, phi: float = 0.001, capacity: int = 20_000) -> DataFrame:
+    most frequent, with estimates within 2.7 / ``tracked`` of the host's words.
+
+    A sketch names only words that it can tell from rare ones.  Hosts for which
+    it names fewer than k, because they have few words or only rare ones, are
+    counted exactly."""
+    words = latin_word_rows(pages, payload_text("payload"), "host")
+    checkpoint_dir(pages.sparkSession)
+    found = words.groupBy("host").agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")).checkpoint()
+    order = Window.partitionBy("host").orderBy(F.col("est_count").desc(), "word")
+    top = (found.where(F.size("top") >= k).select("host", F.inline("top").alias("word", "est_count"))
+           .select("host", F.row_number().over(order).alias("rank"), "word", "est_count"))
+    short = found.where(F.size("top") < k).select("host")
+    few = short.count()
+    if not few:
+        return top
+    if few <= MAX_BROADCAST_HOSTS:
+        short = F.broadcast(short)
+    exact = top_words(site_word_counts(pages.join(short, "host", "left_semi")), k)
+    return top.unionByName(exact.withColumnRenamed("word_count", "est_count"))
+
+
+def approx_frequent_words(texts: DataFrame, phi: float = 0.001, tracked: int = 49_000) -> DataFrame:
     """(word, est_count) for every word whose share of all words may reach
-    ``phi``.  With error e = 1/(capacity+1): every word with count >= phi*N
+    ``phi``.  With error e = 2.7 / ``tracked``: every word with count >= phi*N
     is reported, none below (phi - e)*N is, and estimates are within e*N."""
-    words = latin_word_rows(texts, "text").select(F.lit("").alias("grp"), F.col("word").alias("item"))
-    counters, _, totals = frequent_items(words, capacity)
-    threshold = (F.lit(phi) - F.lit(1.0 / (capacity + 1))) * F.col("n")
-    return (counters.join(totals, "grp").where(F.col("cnt") >= threshold)
-            .select(F.col("item").alias("word"), F.col("cnt").alias("est_count")))
+    most = math.ceil(1 / (phi - 2.7 / tracked))
+    found = latin_word_rows(texts, "text").agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return (found.select("n", F.inline("top").alias("word", "est_count"))
+            .where(F.col("est_count") >= phi * F.col("n")).select("word", "est_count"))

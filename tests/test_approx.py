@@ -1,47 +1,35 @@
-"""Approximate operators against brute-force counts, with summaries small
-enough that the Misra-Gries reductions really happen."""
+"""Approximate operators against brute-force counts, with sketches small
+enough that they really lose words."""
 
 from __future__ import annotations
 
 import random
 from collections import Counter
 
-import pytest
-
 from crawltally.operators import approx
 
 
-def _items(spark, pairs, partitions):
-    return spark.createDataFrame(pairs, "grp string, item string").repartition(partitions)
+def _word(i: int) -> str:
+    return "".join(chr(97 + int(digit)) for digit in str(i))
 
 
-@pytest.mark.parametrize("flush_rows", [50, 400_000])
-def test_frequent_items_bound_with_small_capacity(spark, flush_rows):
+def test_top_words_of_skewed_flat_and_tiny_hosts(spark):
     rng = random.Random(7)
-    # Made-up skewed groups: one hot group with a Zipf-like vocabulary, a
-    # flat one where every counter ties, and a tiny one.
-    pairs = [("hot", f"w{int(rng.paretovariate(1.1))}") for _ in range(20000)]
-    pairs += [("flat", f"u{i}") for i in range(300)]
-    pairs += [("tiny", "x"), ("tiny", "y"), ("tiny", "x")]
-    capacity = 10
-    counters, small, totals = approx.frequent_items(_items(spark, pairs, 7), capacity, smallest=5,
-                                                    flush_rows=flush_rows)
-    exact = {}
-    for g, w in pairs:
-        exact.setdefault(g, Counter())[w] += 1
-    n = {r.grp: r.n for r in totals.collect()}
-    assert n == {g: sum(c.values()) for g, c in exact.items()}
-    seen = {}
-    for r in counters.collect():
-        seen.setdefault(r.grp, {})[r.item] = r.cnt
-    for g, counts in exact.items():
-        est = seen.get(g, {})
-        assert len(est) <= capacity
-        for w, c in counts.items():
-            e = est.get(w, 0)
-            assert c - n[g] / (capacity + 1) <= e <= c, (g, w, c, e)
-    assert sorted((r.grp, r.item) for r in small.where("grp = 'flat'").collect()) == \
-        [("flat", w) for w in sorted(exact["flat"])[:5]]
+    # Made-up hosts: one with a few very common words, one whose words are all
+    # equally rare, and one with fewer words than asked for.
+    texts = {"hot": [_word(int(rng.paretovariate(0.6)) % 5000) for _ in range(20000)],
+             "flat": [_word(i) for i in range(3000)], "tiny": ["x", "y", "x"]}
+    rows = [(host, " ".join(words[i::7]).encode()) for host, words in texts.items() for i in range(7)]
+    pages = spark.createDataFrame(rows, "host string, payload binary").repartition(7)
+    tracked, got = 96, {}
+    for r in approx.approx_top_words(pages, 5, tracked).orderBy("host", "rank").collect():
+        got.setdefault(r.host, []).append((r.rank, r.word, r.est_count))
+    assert got["tiny"] == [(1, "x", 2), (2, "y", 1)]
+    assert got["flat"] == [(i + 1, w, 1) for i, w in enumerate(sorted(texts["flat"])[:5])]
+    counts, error = Counter(texts["hot"]), 2.7 / tracked * 20000
+    fifth = counts.most_common(5)[-1][1]
+    assert [rank for rank, *_ in got["hot"]] == [1, 2, 3, 4, 5]
+    assert all(abs(n - counts[w]) <= error and counts[w] >= fifth - 2 * error for _, w, n in got["hot"])
 
 
 def test_approx_top_words_bounds(spark, sf001):
@@ -50,8 +38,8 @@ def test_approx_top_words_bounds(spark, sf001):
     for r in crawl.site_word_counts(spark, sf001).collect():
         exact.setdefault(r.host, {})[r.word] = r.word_count
     pages = crawl._pages(spark, sf001)
-    for capacity in (3, 1000):
-        rows = approx.approx_top_words(pages, 5, capacity=capacity).collect()
+    for tracked in (12, 10_000):
+        rows = approx.approx_top_words(pages, 5, tracked).collect()
         by_host = {}
         for r in rows:
             by_host.setdefault(r.host, []).append(r)
@@ -64,8 +52,8 @@ def test_approx_top_words_bounds(spark, sf001):
             assert len({r.word for r in got}) == len(got)
             for r in got:
                 c = words[r.word]
-                assert abs(r.est_count - c) <= n / (capacity + 1)
-                assert c >= c5 - 2 * n / (capacity + 1)
+                assert abs(r.est_count - c) <= n * 2.7 / tracked
+                assert c >= c5 - 2 * n * 2.7 / tracked
 
 
 def test_approx_vocabulary_and_frequent_words(spark, sf001):
