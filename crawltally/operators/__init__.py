@@ -37,8 +37,8 @@ from crawltally.operators.records import (
     is_plain_text,
     record_headers,
     record_texts,
+    unique_payloads,
     unique_records,
-    with_host,
 )
 from crawltally.operators.report import report_blocks, site_report
 
@@ -52,5 +52,5 @@ __all__ = [
     "site_distinct_urls", "site_page_count", "site_languages", "site_page_size_quantiles", "site_report", "site_stats",
     "site_vocabulary_size", "site_word_counts", "site_word_page_frequency", "spread", "text_file_latin_word_count",
     "text_file_word_count", "token_rows", "top_k_per_group", "top_words",
-    "unique_records", "with_host", "with_position", "word_count",
+    "unique_payloads", "unique_records", "with_position", "word_count",
 ]

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawltally.functions import extract_host, has_host, payload_text, url_host
+from crawltally.functions import extract_host, has_host, payload_text
+from crawltally.operators.layout import spread
 
 PLAIN_TEXT = "text/plain"
 
 BAD_URL_POLICIES = ("raise", "drop")
+# Most repeated record ids that are broadcast.
+MAX_BROADCAST_IDS = 500_000
 
 
 def is_plain_text(mime: Column | str = "mime") -> Column:
@@ -31,11 +34,6 @@ def filter_plain_text(records: DataFrame) -> DataFrame:
     return records.where(F.col("mime") == F.lit(PLAIN_TEXT))
 
 
-def with_host(records: DataFrame, url_col: str = "url", out: str = "host") -> DataFrame:
-    """Add the URL's host as written (null when the URL has no scheme)."""
-    return records.withColumn(out, url_host(url_col))
-
-
 def counted_pages(records: DataFrame, on_bad_url: str = "drop") -> DataFrame:
     """Plain-text records with a ``host`` column: the pages site statistics
     count.
@@ -78,8 +76,26 @@ def unique_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
 
 
+def unique_payloads(records: DataFrame) -> DataFrame:
+    """As ``unique_records``, for records with payloads: only those of repeated
+    records are shuffled.
+
+    The repeated ids are found first, from ids alone.  Where they are few enough
+    to broadcast, records that occur once pass straight through."""
+    records = spread(records)
+    repeated = records.groupBy(F.col("record_id").alias("repeated_id")).count().where("count > 1").select("repeated_id")
+    found = repeated.count()
+    if not found:
+        return records
+    if found > MAX_BROADCAST_IDS:
+        return unique_records(records)
+    same = F.col("record_id").eqNullSafe(F.col("repeated_id"))
+    copies = unique_records(records.join(F.broadcast(repeated), same, "left_semi"))
+    return records.join(F.broadcast(repeated), same, "left_anti").unionByName(copies)
+
+
 def record_texts(records: DataFrame) -> DataFrame:
     """(record_id, text) of the distinct plain-text records, payloads decoded
     as UTF-8 with bad bytes replaced."""
     plain = filter_plain_text(records).select("record_id", "payload")
-    return unique_records(plain).select("record_id", payload_text("payload").alias("text"))
+    return unique_payloads(plain).select("record_id", payload_text("payload").alias("text"))

@@ -103,7 +103,7 @@ FROM archive_files a LEFT JOIN (
 
 def payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(record_id, text) for every distinct record, payload decoded as UTF-8."""
-    recs = ops.unique_records(crawl_records(spark, tables_dir).select("record_id", "payload"))
+    recs = ops.unique_payloads(crawl_records(spark, tables_dir).select("record_id", "payload"))
     return recs.select("record_id", fn.payload_text("payload").alias("text"))
 
 

@@ -67,3 +67,15 @@ def test_texts_are_split_once_per_text_not_per_token(spark, sf001, mod, name):
     # ... and nothing above the explode splits them (that would run once per token).
     generate = next(i for i, n in enumerate(nodes) if "Generate" in n)
     assert not any("split(" in n for n in nodes[:generate])
+
+
+@pytest.mark.parametrize("name", ["payload_text", "strip_punctuation", "lowercase", "split_whitespace",
+                                  "filter_latin_tokens", "latin_words"])
+def test_payloads_of_unique_records_are_not_shuffled(spark, sf001, name, tmp_path):
+    records = spark.read.parquet(f"{sf001}/crawl_records.parquet").dropDuplicates(["record_id"])
+    records.repartition(16).write.option("maxRecordsPerFile", 50).parquet(str(tmp_path / "crawl_records.parquet"))
+    spark.conf.set("spark.sql.files.openCostInBytes", 128 << 20)  # a partition for each file
+    try:
+        assert "Exchange" not in plan(getattr(crawl, name)(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
