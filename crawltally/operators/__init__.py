@@ -28,7 +28,7 @@ from crawltally.operators.counts import (
     word_count,
 )
 from crawltally.operators.layout import spread
-from crawltally.operators.ranking import global_top_k, top_k_per_group, top_words, with_position
+from crawltally.operators.ranking import distinctive_words, global_top_k, top_k_per_group, top_words, with_position
 from crawltally.operators.records import (
     PLAIN_TEXT,
     bad_url_records,
@@ -45,7 +45,7 @@ from crawltally.operators.report import report_blocks, site_report
 __all__ = [
     "file_arrival_delay",
     "PLAIN_TEXT", "archive_latin_word_count", "archive_word_count", "bad_url_records",
-    "corpus_token_totals", "counted_pages", "file_record_counts", "file_site_stats",
+    "corpus_token_totals", "counted_pages", "distinctive_words", "file_record_counts", "file_site_stats",
     "filter_plain_text", "global_top_k", "host_word_rows", "is_plain_text",
     "latin_word_count", "latin_word_rows", "mime_type_counts", "page_word_counts", "record_headers",
     "record_texts", "report_blocks", "site_avg_size", "site_avg_size_legacy",

@@ -45,6 +45,24 @@ def top_words(word_counts: DataFrame, k: int, group: Sequence[str] = ("host",),
     return ranked.select(*group, "rank", "word", count_col)
 
 
+def distinctive_words(word_counts: DataFrame, k: int) -> DataFrame:
+    """(host, rank, word, word_count, score): the k words that set each host
+    apart from the others.
+
+    ``word_counts`` has one row per host and word.  The score is the word's
+    count at the host times ln(hosts / hosts with the word), rounded to six
+    decimals; ties go to the smaller word.  Words of every host are left out.
+    The counts are checkpointed, as three steps read them."""
+    checkpoint_dir(word_counts.sparkSession)
+    counts = word_counts.checkpoint()
+    hosts = counts.select("host").distinct().count()
+    known = counts.groupBy("word").agg(F.count(F.lit(1)).alias("hosts")).where(F.col("hosts") < hosts)
+    score = F.round(F.col("word_count") * F.log(F.lit(hosts) / F.col("hosts")), 6)
+    scored = counts.join(known, "word").select("host", "word", "word_count", score.alias("score"))
+    top = top_k_per_group(scored, ["host"], [F.col("score").desc(), F.col("word").asc()], k)
+    return top.select("host", "rank", "word", "word_count", "score")
+
+
 def global_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows under ``order`` with ranks 1..k.  The limit is taken
     per partition first (TakeOrderedAndProject), so only k rows per task

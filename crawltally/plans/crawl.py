@@ -349,6 +349,24 @@ SELECT * FROM r WHERE rank <= {TOP_WORDS_K}
 """
 
 
+def site_distinctive_words(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS_K) -> DataFrame:
+    """The k Latin words that set each host apart: frequent there, and found
+    at few other hosts."""
+    return ops.distinctive_words(ops.site_word_counts(_page_texts(spark, tables_dir)), k)
+
+
+SITE_DISTINCTIVE_WORDS_SQL = f"""
+WITH {_SITE_WORD_COUNTS_CTE},
+h AS (SELECT word, count(*) AS hosts FROM swc GROUP BY word),
+n AS (SELECT count(DISTINCT host) AS hosts FROM swc),
+s AS (SELECT swc.host, swc.word, word_count, round(word_count * ln(n.hosts / h.hosts), 6) AS score
+      FROM swc JOIN h ON swc.word = h.word, n WHERE h.hosts < n.hosts),
+r AS (SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY score DESC, word) AS INTEGER) AS rank,
+             word, word_count, score FROM s)
+SELECT * FROM r WHERE rank <= {TOP_WORDS_K}
+"""
+
+
 def site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: page count, mean size and top five Latin words, from one pass."""
     return ops.site_report(_page_texts(spark, tables_dir), TOP_WORDS_K)

@@ -1,4 +1,4 @@
-"""Stored per-host tables merged one arrival day at a time.
+"""Stored per-host and per-URL tables merged one arrival day at a time.
 
 Each query merges the crawl records day by day (by the arrival date of
 their archive file) into a stored table and returns the table after the
@@ -14,8 +14,8 @@ from crawltally.plans.crawl import SITE_WORD_COUNTS_SQL
 from crawltally.plans.sql_fragments import PAGES_CTE
 from crawltally.plans.tables import archive_files, crawl_records
 from crawltally.session import new_work_path
-from crawltally.streaming.store import site_stats_table, site_word_table, with_avg_size
-from crawltally.streaming.upsert import merge_site_stats, merge_site_word_counts
+from crawltally.streaming.store import latest_page_table, site_stats_table, site_word_table, with_avg_size
+from crawltally.streaming.upsert import merge_latest_pages, merge_site_stats, merge_site_word_counts
 
 
 def site_stats_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
@@ -38,3 +38,18 @@ def site_word_counts_upsert(spark: SparkSession, tables_dir: str, table_path: st
 
 
 SITE_WORD_COUNTS_UPSERT_SQL = SITE_WORD_COUNTS_SQL
+
+
+def latest_pages_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Each URL's latest fetch, merged day by day by arrival date into a stored
+    table, so that site figures can leave out repeated fetches."""
+    path = table_path or new_work_path(spark, "latest-page-table")
+    merge_latest_pages(spark, crawl_records(spark, tables_dir), archive_files(spark, tables_dir), path)
+    return latest_page_table(spark, path).read()
+
+
+LATEST_PAGES_UPSERT_SQL = f"""
+WITH {PAGES_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY warc_date DESC, record_id DESC) AS n FROM pages)
+SELECT url, host, record_id, warc_date, content_length, payload FROM r WHERE n = 1
+"""

@@ -5,6 +5,7 @@
     python -m crawltally.streaming site-words  INPUT TABLE CHECKPOINT [...]
     python -m crawltally.streaming merge-site-stats RECORDS ARCHIVE_FILES TABLE
     python -m crawltally.streaming merge-site-words RECORDS ARCHIVE_FILES TABLE
+    python -m crawltally.streaming merge-latest-pages RECORDS ARCHIVE_FILES TABLE
     python -m crawltally.streaming export word-count|site-stats|top-words TABLE OUTPUT
 
 The streams watch INPUT for new text files or archives and keep TABLE
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from crawltally.session import build_session
 from crawltally.sinks.text import write_top_words_report, write_tsv
 from crawltally.streaming import jobs as streams
-from crawltally.streaming.upsert import merge_site_stats, merge_site_word_counts
+from crawltally.streaming.upsert import merge_latest_pages, merge_site_stats, merge_site_word_counts
 
 STREAMS = {
     "word-count": streams.stream_word_count,
@@ -33,6 +34,12 @@ STREAMS = {
     "site-words": streams.stream_site_word_counts,
 }
 
+MERGES = {
+    "merge-site-stats": merge_site_stats,
+    "merge-site-words": merge_site_word_counts,
+    "merge-latest-pages": merge_latest_pages,
+}
+
 
 def export(spark, kind: str, table: str, output: str) -> None:
     if kind == "word-count":
@@ -60,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--once", action="store_true")
         p.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '1 minute'")
         p.add_argument("--max-files", type=int, default=None)
-    for name in ("merge-site-stats", "merge-site-words"):
+    for name in MERGES:
         p = sub.add_parser(name)
         p.add_argument("records")
         p.add_argument("archive_files")
@@ -79,10 +86,9 @@ def main(argv: list[str] | None = None) -> int:
                                           max_files_per_trigger=args.max_files)
             if not args.once:
                 query.awaitTermination()
-        elif args.command.startswith("merge-"):
-            merge = merge_site_stats if args.command == "merge-site-stats" else merge_site_word_counts
-            days = merge(spark, spark.read.parquet(args.records), spark.read.parquet(args.archive_files),
-                         args.table)
+        elif args.command in MERGES:
+            days = MERGES[args.command](spark, spark.read.parquet(args.records),
+                                        spark.read.parquet(args.archive_files), args.table)
             print(f"merged {len(days)} arrival day(s): {', '.join(days) or 'none'}")
         else:
             export(spark, args.kind, args.table, args.output)

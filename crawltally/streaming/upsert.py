@@ -2,7 +2,7 @@
 
 A batch is every record of the archive files whose ``arrived_at`` falls on
 one UTC date and which no earlier batch held.  Batches merge in date order
-into a ``StoredTable`` keyed by host (or host and word).  The files of each
+into a ``StoredTable`` keyed by host, by host and word, or by URL.  The files of each
 merge are listed beside the table and count as merged once their batch is in
 the commit log, so merging a day again changes nothing, a file listed after
 its day was merged is still added, and the stored table always equals a full
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crawltally import operators as ops
 from crawltally.functions import payload_text
-from crawltally.streaming.store import StoredTable, site_stats_table, site_word_table
+from crawltally.streaming.store import StoredTable, latest_page_table, latest_rows, site_stats_table, site_word_table
 
 _MICROS_PER_DAY = 86_400_000_000
 # Most archive files whose (file, arrival_date) rows are broadcast to the join.
@@ -105,3 +105,16 @@ def merge_site_word_counts(spark: SparkSession, records: DataFrame, archive_file
     records = ops.spread(records.select("file", "mime", "url", "payload"))
     return merge_by_arrival_date(spark, records, archive_files, site_word_table(spark, table_path),
                                  _daily_site_word_counts)
+
+
+def _daily_latest_pages(pages: DataFrame) -> DataFrame:
+    fetches = pages.select("arrival_date", "url", "host", "record_id", "warc_date", "content_length", "payload")
+    return latest_rows(fetches, ["arrival_date", "url"], ["warc_date", "record_id"])
+
+
+def merge_latest_pages(spark: SparkSession, records: DataFrame, archive_files: DataFrame,
+                       table_path: str) -> list[str]:
+    """Merge each URL's latest fetch; at equal times the greater record id
+    counts as later, and an older fetch that arrives late replaces nothing."""
+    return merge_by_arrival_date(spark, records, archive_files, latest_page_table(spark, table_path),
+                                 _daily_latest_pages)

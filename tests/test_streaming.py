@@ -16,7 +16,7 @@ from crawltally.plans import incremental
 from crawltally.plans.tables import crawl_records
 from crawltally.streaming import jobs as streams
 from crawltally.streaming import upsert
-from crawltally.streaming.store import StoredTable, site_stats_table, word_count_table
+from crawltally.streaming.store import StoredTable, latest_page_table, site_stats_table, word_count_table
 from tests.archives import SAMPLE_SITE_STATS, write_sample_archives
 
 
@@ -180,3 +180,21 @@ def test_an_interrupted_merge_is_repeated(spark, tmp_path, monkeypatch):
             upsert.merge_site_stats(spark, records, files, path)
     assert upsert.merge_site_stats(spark, records, files, path) == ["2024-05-01"]
     assert [tuple(r) for r in site_stats_table(spark, path).read().collect()] == [("x", 1, 10)]
+
+
+def test_latest_pages_keep_the_newest_fetch(spark, tmp_path):
+    """Made-up fetches: one URL is fetched again, and an older fetch of it arrives last."""
+    days = [datetime.datetime(2024, 5, d, tzinfo=datetime.UTC) for d in range(1, 6)]
+    files = spark.createDataFrame([("a", days[2]), ("b", days[3]), ("c", days[4])], "file string, arrived_at timestamp")
+    rows = [("a", "1", "http://x/p", days[0], b"first"), ("b", "2", "http://x/p", days[1], b"second"),
+            ("b", "3", "http://x/p", days[1], b"same time"), ("c", "9", "http://x/p", days[0], b"late"),
+            ("c", "4", "http://x/P", days[0], b"other case")]
+    records = spark.createDataFrame(
+        [(file, "text/plain", url, key, at, len(body), body) for file, key, url, at, body in rows],
+        "file string, mime string, url string, record_id string, warc_date timestamp, content_length bigint, payload binary")
+    path = str(tmp_path / "pages")
+    assert len(upsert.merge_latest_pages(spark, records, files, path)) == 3
+    assert upsert.merge_latest_pages(spark, records, files, path) == []
+    kept = latest_page_table(spark, path).read().select("url", "host", "record_id", F.col("payload").cast("string"))
+    assert sorted(tuple(r) for r in kept.collect()) == [
+        ("http://x/P", "x", "4", "other case"), ("http://x/p", "x", "3", "same time")]

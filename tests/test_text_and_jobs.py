@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from crawltally.operators import distinctive_words
 from crawltally.plans.jobs import job_site_stats, job_top_words, job_word_count
 from crawltally.sinks.text import read_numbered_lines, write_tsv
 from crawltally.sources.text import read_text, read_text_offsets
@@ -156,3 +157,13 @@ def test_line_offsets_follow_the_name_not_the_size(spark, tmp_path, range_bytes)
     offsets = read_text_offsets(spark, str(tmp_path), range_bytes=range_bytes).select("line").collect()
     lines = read_text(spark, str(tmp_path)).select("line").collect()
     assert sorted(r.line for r in offsets) == sorted(r.line for r in lines)
+
+
+def test_distinctive_words_are_rare_elsewhere(spark):
+    counts = spark.createDataFrame(
+        [("x", "the", 9), ("x", "ant", 2), ("x", "bee", 2), ("x", "cat", 2), ("y", "the", 5), ("y", "cat", 1), ("z", "the", 1)],
+        "host string, word string, word_count bigint")
+    # 2 ln 3, 2 ln 3 and 1 ln 1.5; "the" is at every host, so z has no rows.
+    assert [tuple(r) for r in distinctive_words(counts, 2).orderBy("host", "rank").collect()] == [
+        ("x", 1, "ant", 2, 2.197225), ("x", 2, "bee", 2, 2.197225), ("y", 1, "cat", 1, 0.405465)]
+    assert distinctive_words(counts.limit(0), 2).isEmpty()
