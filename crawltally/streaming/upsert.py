@@ -74,12 +74,8 @@ def merge_by_arrival_date(spark: SparkSession, records: DataFrame, archive_files
     if pending_files.count() <= MAX_BROADCAST_FILES:
         pending_files = F.broadcast(pending_files)
     tagged = records.join(pending_files, "file")
-    staging = f"{table.path}/_staging-{uuid.uuid4().hex[:12]}"
-    per_day(ops.counted_pages(tagged, "drop")).write.partitionBy("arrival_date").parquet(staging)
-    staged = spark.read.schema(f"{table.schema}, arrival_date string").parquet(staging)
-    # Each day's slice already holds one row per key: merge it as it is.
-    table.merge_all([(f"{day}/{merge}", staged.where(F.col("arrival_date") == day).drop("arrival_date"))
-                     for day in pending], summed=True)
+    table.merge_staged(per_day(ops.counted_pages(tagged, "drop")), "arrival_date",
+                       {day: f"{day}/{merge}" for day in pending})
     return pending
 
 

@@ -195,6 +195,7 @@ def test_latest_pages_keep_the_newest_fetch(spark, tmp_path):
     path = str(tmp_path / "pages")
     assert len(upsert.merge_latest_pages(spark, records, files, path)) == 3
     assert upsert.merge_latest_pages(spark, records, files, path) == []
+    assert not [name for name in os.listdir(path) if name.startswith("_staging")]
     kept = latest_page_table(spark, path).read().select("url", "host", "record_id", F.col("payload").cast("string"))
     assert sorted(tuple(r) for r in kept.collect()) == [
         ("http://x/P", "x", "4", "other case"), ("http://x/p", "x", "3", "same time")]
