@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from crawltally.llm.components import components
-from crawltally.llm.near_dups import aligned_similarity, label_occurrences, near_duplicates
+from crawltally.llm.near_dups import aligned_similarity, label_occurrences, near_duplicates, parities
 from crawltally.llm.words import shingle_hashes
 
 
@@ -42,14 +42,8 @@ def edited(rng, words, share):
     return [f"new{rng.randrange(10**6)}" if rng.random() < share else w for w in words]
 
 
-def test_classes_join_all_linked_texts(spark):
-    rng = random.Random(3)
-    texts = []
-    for group in range(25):
-        base = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([6, 30, 90, 300]))]
-        texts += [" ".join(edited(rng, base, share)) for share in (0, 0, 0.004, 0.01, 0.015, 0.03)]
-    texts += ["shared passage " * 3 + f"own {i} words {i} follow {i}" for i in range(10)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+def classes_of_all_pairs(texts):
+    """The smallest index linked to each text, every two texts compared."""
     root = list(range(len(texts)))
 
     def find(i):
@@ -57,13 +51,48 @@ def test_classes_join_all_linked_texts(spark):
             i = root[i]
         return i
 
-    shingles = [label_occurrences(shingle_hashes(t.encode().split())) * 0 + shingle_hashes(t.encode().split()) for t in texts]
+    shingles = [shingle_hashes(t.encode().split()) for t in texts]
     for i, j in itertools.combinations(range(len(texts)), 2):
         if aligned_similarity(shingles[i], shingles[j]):
             a, b = sorted((find(i), find(j)))
             root[b] = a
+    return {i: find(i) for i in range(len(texts))}
+
+
+def test_alike_texts_meet_among_many_that_are_less_alike(spark):
+    rng = random.Random(9)
+    page = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(120):
+        copy = edited(rng, page, rng.choice([0.015, 0.025, 0.035]))
+        texts += [" ".join(copy), " ".join(edited(rng, copy, 0.01))]
+    rng.shuffle(texts)
+    wanted = classes_of_all_pairs(texts)
+    assert 20 < len(set(wanted.values())) < 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == wanted
+
+
+def test_no_pair_alike_is_ruled_out_by_its_parities():
+    rng = random.Random(10)
+    for _ in range(300):
+        words = [f"w{rng.randrange(400)}" for _ in range(rng.randint(5, 900))]
+        a, b = (shingle_hashes(" ".join(edited(rng, words, 0.01)).encode().split()) for _ in range(2))
+        if value := aligned_similarity(a, b):
+            bits = int(np.bitwise_count((parities(a) ^ parities(b)).view(np.uint64)).sum())
+            assert bits <= (len(a) + len(b)) * (1 - value) / (1 + value) + 1e-6
+
+
+def test_classes_join_all_linked_texts(spark):
+    rng = random.Random(3)
+    texts = []
+    for group in range(25):
+        base = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([6, 30, 90, 300]))]
+        texts += [" ".join(edited(rng, base, share)) for share in (0, 0, 0.004, 0.01, 0.015, 0.03)]
+    texts += ["shared passage " * 3 + f"own {i} words {i} follow {i}" for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
-    assert got == {i: find(i) for i in range(len(texts))}
+    assert got == classes_of_all_pairs(texts)
 
 
 def test_odd_rows(spark):
