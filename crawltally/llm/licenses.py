@@ -22,7 +22,8 @@ STEP = 4
 BANDS = 64
 SHORT = 10  # notices of fewer shingles must be there whole, as one word may name another licence
 
-# Licences and the wording of their usual notices.
+# Licences and the wording of their usual notices.  Words in brackets tell the
+# licence from others with nearly the same notice, and must be there whole.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -34,15 +35,25 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+    ("GPL", "you can redistribute it and/or modify it under the terms of [the GNU General Public License as] published by the "
             "Free Software Foundation"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of [the GNU Lesser General Public License as] published by "
+             "the Free Software Foundation"),
+    ("AGPL", "you can redistribute it and/or modify it under the terms of [the GNU Affero General Public License as] published by "
+             "the Free Software Foundation"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-ND-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
 ]
 
 
@@ -80,15 +91,17 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", noti
     found in it: the largest share of a notice's shingles found together, and
     the number of the word near which the first such part begins.
 
-    ``notices`` holds (licence, wording) pairs of five words or more.  Null and
+    ``notices`` holds (licence, wording) pairs of five words or more; so many
+    words in brackets must be there whole, however long the notice is.  Null and
     empty texts have no licence.  Rows that share a key are one document, also
     those without a key.
     """
     listed = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(words).alias("wording")) for name, words in notices])
     templates = (docs.sparkSession.range(1).select(F.posexplode(listed).alias("notice", "x"))
-                 .select("notice", "x.license", word_hashes(F.col("x.wording")).alias("hashes"))
+                 .select("notice", "x.license", word_hashes(F.col("x.wording")).alias("hashes"),
+                         shingles(word_hashes(F.regexp_extract("x.wording", r"\[(.*?)\]", 1))).alias("telling"))
                  .withColumn("wanted", shingles(F.col("hashes"))))
-    known = bands(templates, 1).select("notice", "license", "wanted", F.size("hashes").alias("length"), "least").distinct()
+    known = bands(templates, 1).select("notice", "license", "wanted", "telling", F.size("hashes").alias("length"), "least").distinct()
     longest = max(len(words.split()) for _, words in notices) + SHINGLE
 
     # A notice may begin its own length before the window, and end as far
@@ -97,9 +110,10 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", noti
     first = F.greatest(F.col("at") - longest, F.lit(0))
     around = F.slice("hashes", first + 1, F.col("at") - first + longest + WINDOW + SHINGLE)
     near = (bands(read, STEP).join(F.broadcast(known), "least")
-            .select(key, "license", "notice", "wanted", "at", around.alias("around")).distinct())
-    found = F.size(F.array_intersect(shingles(F.col("around")), F.col("wanted")))
-    share = F.when((found == F.size("wanted")) | (F.size("wanted") >= SHORT), found / F.size("wanted")).otherwise(0.0)
+            .select(key, "license", "notice", "wanted", "telling", "at", around.alias("around")).distinct())
+    near = near.withColumn("present", F.array_intersect(shingles(F.col("around")), F.col("wanted")))
+    found, told = F.size("present"), F.size(F.array_except("telling", "present")) == 0
+    share = F.when((found == F.size("wanted")) | (F.size("wanted") >= SHORT) & told, found / F.size("wanted")).otherwise(0.0)
     # The share is tested after the summing up: before it, Spark would move the
     # test into the join, which then couldn't be compiled with the steps around it.
     return (near.select(key, "license", "at", share.alias("share")).groupBy(key, "license")
