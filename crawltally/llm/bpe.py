@@ -3,7 +3,7 @@
 The BPE encoding of a piece of text is the only token sequence in which every
 neighbouring pair is itself encoded as that pair.  So each prefix has exactly
 one possible last token: one that ends there and is compatible with the last
-token of the prefix before it.  A suffix automaton over the vocabulary lists
+token of the prefix before it.  A prefix automaton (Aho-Corasick) of the vocabulary lists
 the tokens that end at each position: its state is the longest text read so
 far that begins some token.  The encoder stores the last token of every prefix
 and follows the back-pointers from the end.
