@@ -100,10 +100,21 @@ def random_range(value: Column, least: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, slide)
 
 
+def blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of the spans, so that positions stay."""
+    def step(state: Column, span: Column) -> Column:
+        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(end.alias("at"), F.concat(state["out"], gap, F.repeat(F.lit(" "), end - start)).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def random_spans(text: Column, known: Column, allowed: list[str] = ALLOWED) -> Column:
-    """Spans of strings that look random and touch no known span."""
-    spans = F.filter(_matches(text, CANDIDATE, "entropy", len(FORMS)), lambda s: ~F.exists(
-        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    """Spans of strings that look random, outside the known spans."""
+    spans = _matches(blanked(text, known), CANDIDATE, "entropy", len(FORMS))
     for pattern in allowed:
         spans = F.filter(spans, lambda s: ~s["value"].rlike(pattern))
 
