@@ -34,8 +34,8 @@ def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and decoded text."""
     vocabulary = tokenizer_path("byte_bpe_50k.json")
-    encoded = bpe.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(documents, vocabulary).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
