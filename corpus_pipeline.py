@@ -52,8 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the ids of each text, and check that they decode to it."""
-    vocabulary = tokenizer_path("byte_bpe_50k.json")
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, tokenizer_path("byte_bpe_50k.json"))
     exact = F.assert_true(F.col("decoded") == F.coalesce("text", F.lit("")), "a text was changed by encoding")
     return decoded.where(exact.isNull()).drop("decoded")
 
