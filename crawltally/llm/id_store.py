@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import io
 import json
+import operator
 import os
+import re
 import uuid
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from itertools import compress, repeat
 from urllib.parse import quote
 
 import numpy as np
@@ -26,8 +28,9 @@ from pyspark.sql import functions as F
 
 from crawltally.llm.words import mix, rows_of
 
-SHARD_DOCUMENTS = 20_000
-WORDS_CACHED = 1 << 20  # entries of a task's word cache; a full cache starts anew
+SHARD_BYTES = 1 << 26  # text in each shard, on average
+WORDS_CACHED = 1 << 20  # entries of a worker's word cache; a full cache starts anew
+PLAIN = re.compile(rb"([0-9A-Za-z]+)([^0-9A-Za-z'\x80-\xff]*)")  # letters and digits, then symbols
 
 
 class PerfectHash:
@@ -119,15 +122,11 @@ class Shard:
         return range(number, int(np.searchsorted(self.keys, self.keys[number], "right")))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(spec: str, id_type: str):
+def word_encoder(spec: str, id_type: str) -> Callable[[list[bytes]], list[bytes]]:
     """texts -> ids, encoding each distinct word once.  For tokenizers that
-    drop white space, ignore case and never join punctuation to letters or
-    digits: a word's ids then don't depend on its neighbours, its capitals or a
-    final full stop or comma.
-
-    Kept from task to task, so that a Python worker knows the words of its
-    earlier shards."""
+    drop white space, ignore case and never join symbols to letters or
+    digits: a word's ids then don't depend on its neighbours or capitals, and
+    symbols at its end have their own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     from tokenizers import Tokenizer
     tokenizer, known = Tokenizer.from_str(spec), {}
@@ -135,30 +134,35 @@ def word_encoder(spec: str, id_type: str):
     tokenizer.no_padding()
 
     def learn(words: set[bytes]) -> None:
-        stems = {}
+        joined = {}
         for word in words:
-            stem = word[:-1] if word.endswith((b".", b",")) else word
-            stems[word] = stem.lower() if stem.isalnum() else word
-        fresh = list({*stems.values(), b".", b","}.difference(known))
+            if plain := PLAIN.fullmatch(word):
+                stem, tail = plain.groups()
+                joined[word] = stem.lower(), tail
+        parts = words.difference(joined).union(*joined.values()).difference(known)
+        parts.discard(b"")
+        fresh = list(parts)
         found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
         known.update(zip(fresh, (np.array(x.ids, id_type).tobytes() for x in found), strict=True))
-        for word, stem in stems.items():
-            if word not in known:
-                known[word] = known[stem] + (known[word[-1:]] if len(word) > len(stem) else b"")
+        for word, (stem, tail) in joined.items():
+            known[word] = known[stem] + known[tail] if tail else known[stem]
 
-    def encode(texts: list[bytes]) -> Iterator[bytes]:
-        split = [text.split() for text in texts]
-        words = set().union(*split)
+    def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > WORDS_CACHED:
             known.clear()
-        learn(words.difference(known))
-        return (b"".join(map(known.__getitem__, words)) for words in split)
+        split = [text.split() for text in texts]
+        ids = [[*map(known.get, words)] for words in split]
+        new = [i for i, parts in enumerate(ids) if None in parts]
+        learn(set().union(*(compress(split[i], map(operator.is_, ids[i], repeat(None))) for i in new)))
+        for i in new:
+            ids[i] = map(known.__getitem__, split[i])
+        return [*map(b"".join, ids)]
 
     return encode
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, key: str = "doc_id",
-                text: str = "text", shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
+                text: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Encode every text and write the store to ``folder``; returns its list
     of shards, which is also stored there.
 
@@ -175,26 +179,29 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     config = json.loads(spec)
     most = max([end_id, *config["model"]["vocab"].values(), *(t["id"] for t in config.get("added_tokens") or [])])
     id_bytes = 2 if most < 1 << 16 else 4
-    shipped = spark.sparkContext.broadcast(spec)
+    # A worker holds its copy from task to task, and with it the words it has met.
+    shipped = spark.sparkContext.broadcast({"spec": spec})
     opened, root = _folder(folder)
     opened.create_dir(root, recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, keys, ends, at = f"shard-{uuid.uuid4().hex}", [], [], 0
-        encode, end = word_encoder(shipped.value, f"<u{id_bytes}"), end_id.to_bytes(id_bytes, "little")
+        held, end = shipped.value, end_id.to_bytes(id_bytes, "little")
+        encode = held["encode"] = held.get("encode") or word_encoder(held["spec"], f"<u{id_bytes}")
         to, place = _folder(folder)
         with to.open_output_stream(f"{place}/{name}.ids") as payload:
             for some, texts in rows_of(batches):
-                for ids in encode([value or b"" for value in texts]):
-                    at += payload.write(ids + end) // id_bytes
-                    ends.append(at)
+                ids = encode([value or b"" for value in texts])
+                ends.append(at + np.cumsum([len(x) // id_bytes + 1 for x in ids]))
+                at = int(ends[-1][-1])
+                payload.write(end.join([*ids, b""]))
                 keys += some
         with to.open_output_stream(f"{place}/{name}.index") as index:
-            index.write(_index(np.array(keys, np.int64), np.array(ends, np.int64)))
+            index.write(_index(np.array(keys, np.int64), np.concatenate([np.empty(0, np.int64), *ends])))
         if keys:
             yield pa.RecordBatch.from_pylist([{"shard": name, "first_key": keys[0], "last_key": keys[-1], "documents": len(keys), "ids": at, "id_bytes": id_bytes}])
 
-    shards = docs.select(key).count() // shard_documents + 1
+    shards = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // shard_bytes + 1
     rows = (docs.where(F.col(key).isNotNull())
             .select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
             .repartitionByRange(shards, "key").sortWithinPartitions("key", "text"))

@@ -48,11 +48,12 @@ def test_perfect_hash_gives_every_key_its_own_slot():
 
 
 def test_store_returns_every_document_by_key(spark):
-    texts = ["Hello, WORLD!", None, "", "ﬁ é́ x y <|endoftext|> z", "word " * 20000, "\x1c a\tb"]
+    texts = ["Hello, WORLD!", None, "", "ﬁ é́ x y <|endoftext|> z", "word " * 20000, "\x1c a\tb", "The end.\" it's Don't... a'; B2b,&& 'x' $$$ ``\x01 éa.b."]
     rows = [(10 * i - 20, texts[i % len(texts)], 1) for i in range(60)] + [(0, "copy", 1), (None, "lost", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(4)
     folder = tempfile.mkdtemp() + "/store"
-    id_store.write_store(docs, folder, FILE, end_id=1)
+    id_store.write_store(docs, folder, FILE, end_id=1, shard_bytes=200_000)
+    assert id_store.open_store(spark, folder).count() > 1
     library, at = Tokenizer.from_file(FILE), 0
     wanted = []
     for key, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0], (r[1] or "").encode())):
