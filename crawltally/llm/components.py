@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from crawltally.session import new_work_path
 
 
+SALTS = 8  # parts into which the neighbours of every node are dealt
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared working folder and read back, so that
     later steps neither repeat its work nor depend on an executor's disk."""
@@ -34,7 +37,9 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
         least = least.select("node", F.least("node", "least").alias("least"))
-        large = (both.where("root > node").join(least, "node")
+        # A node can have a large share of all edges, so several tasks take its neighbours.
+        dealt = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        large = (both.where("root > node").withColumn("salt", F.pmod(F.xxhash64("root"), F.lit(SALTS)).cast("int")).join(dealt, ["node", "salt"])
                  .select(F.col("root").alias("node"), F.col("least").alias("root")))
         # Smaller neighbours, and the node itself, move to the smallest.
         least = large.groupBy("node").agg(F.min("root").alias("least"))

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawltally.llm.components import components, stored
@@ -31,8 +31,6 @@ SIMILARITY = 0.8
 # them).  At similarity 0.8 a pair shares none of 40 sketches of 5 with a chance
 # of 1 in 5 million; sketches of 2 serve texts too short for the others.
 SKETCHES = ((40, 5, None), (12, 2, 60))
-GROWTH = 16  # each round compares the texts still apart with so many times more centres
-PARITIES = 1024  # bits
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
@@ -69,13 +67,6 @@ def order_sketches(shingles: np.ndarray, plan=SKETCHES) -> np.ndarray:
     return np.concatenate(out)
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each of ``PARITIES`` bits.
-    Two texts differ in no more bits than in shingles."""
-    places = (mix(shingles + np.uint64(4)) % np.uint64(PARITIES)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
-
-
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Similarity of two shingle sequences, 0.0 if it is below ``least``.
 
@@ -105,27 +96,22 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def sketch_table(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(id, copy, sketches, length, parities) of each row; ``copy`` identifies
-    the words, ``length`` is the number of shingles."""
+    """(id, copy, sketches) of each row; ``copy`` identifies the words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in rows_of(batches):
-            copies, sketches, lengths, bits = [], [], [], []
+            copies, sketches = [], []
             for value in texts:
                 shingles = shingle_hashes((value or b"").split())
                 ends = np.arange(1, len(shingles) + 1, dtype=np.uint64)
                 both = (np.bitwise_xor.reduce(mix(shingles + ends * np.uint64(k))) for k in (2, 3))
                 copies.append(b"".join(x.tobytes() for x in both) + len(shingles).to_bytes(8, "little"))
                 sketches.append(order_sketches(label_occurrences(shingles)).view(np.int64))
-                lengths.append(len(shingles))
-                bits.append(parities(shingles))
-            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(copies, pa.binary()), pa.array(sketches, longs),
-                 pa.array(lengths, pa.int64()), pa.array(bits, longs)],
-                ["id", "copy", "sketches", "length", "parities"])
+                [pa.array(ids, pa.int64()), pa.array(copies, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                ["id", "copy", "sketches"])
 
     return (docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-            .mapInArrow(run, "id long, copy binary, sketches array<long>, length long, parities array<long>"))
+            .mapInArrow(run, "id long, copy binary, sketches array<long>"))
 
 
 def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -147,25 +133,47 @@ def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .mapInArrow(run, "a long, b long, similarity double").where("similarity > 0"))
 
 
-def still_apart(shared: DataFrame, roots: DataFrame, compared: int) -> DataFrame:
-    """The texts of sketches that hold several classes and more than
-    ``compared`` texts, with their class (``root``), the sketch's largest class
-    (``main``) and its number of texts (``size``)."""
+def still_apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, root): the texts, with their class, of all sketches in which three
+    or more texts form several classes.  Two texts have been compared."""
     classed = (shared.join(roots.withColumnRenamed("node", "id"), "id", "left")
                .select("sketch", "id", F.coalesce("root", "id").alias("root")))
-    classes = classed.groupBy("sketch", "root").agg(F.count("*").alias("texts"))
-    mixed = (classes.groupBy("sketch").agg(F.max_by("root", F.struct("texts", "root")).alias("main"), F.sum("texts").alias("size"),
-                                           F.count("*").alias("classes"))
-             .where((F.col("classes") > 1) & (F.col("size") > compared)).drop("classes"))
-    return classed.join(mixed, "sketch")
+    mixed = (classed.groupBy("sketch").agg(F.count("*").alias("texts"), F.min("root").alias("least"), F.max("root").alias("most"))
+             .where("texts > 2 and least <> most").select("sketch"))
+    return classed.join(mixed, "sketch", "left_semi").select("id", "root").distinct()
+
 
+def rare_meetings(texts: DataFrame, similarity: float) -> DataFrame:
+    """The (a, b) pairs of (id, root, text) rows in different classes that can
+    be alike by their rarest shingles.
 
-def may_be_alike(similarity: float) -> Column:
-    """False only for pairs that differ in more shingles than ``similarity``
-    allows, by their lengths or by their parities."""
-    most = (F.col("length") + F.col("other_length")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    bits = [F.bit_count(F.get("parities", F.lit(i)).bitwiseXOR(F.get("other_parities", F.lit(i)))) for i in range(PARITIES // 64)]
-    return (F.abs(F.col("length") - F.col("other_length")) <= most) & (sum(bits[1:], bits[0]) <= most)
+    With all shingles in one order, two texts of n and m shingles that share c
+    or more of them share one within the first n - c + 1 of the one and the
+    first m - c + 1 of the other.  Rare shingles come first in that order, so
+    texts seldom meet by what many have in common.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, roots, values in rows_of(batches, 64):
+            shingles = [label_occurrences(shingle_hashes(value.split())).view(np.int64) for value in values]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(roots), pa.array(shingles, pa.list_(pa.int64()))], ["id", "root", "shingles"])
+
+    each = (texts.select("id", "root", "text").mapInArrow(run, "id long, root long, shingles array<long>")
+            .select("id", "root", F.size("shingles").alias("length"), F.explode("shingles").alias("shingle")))
+    each = stored(each, "shingles")
+    common = each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ranked = (each.join(common, "shingle").groupBy("id", "root", "length")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+              # Shingles of no other text come first.
+              .select("id", "root", "length", (F.col("length") - F.size("common") + 1).alias("first"), F.posexplode("common"))
+              .select("id", "root", "length", (F.col("first") + F.col("pos")).alias("place"), F.col("col.shingle").alias("shingle"))
+              .where(F.col("place") <= F.col("length") * (1 - similarity) + 1 + 1e-6))
+    ranked = stored(ranked, "rarest")
+    other = ranked.select("shingle", *[F.col(x).alias(f"other_{x}") for x in ("id", "root", "length", "place")])
+    spare = 1 - (F.col("length") + F.col("other_length")) * (similarity / (1 + similarity)) + 1e-6
+    return (ranked.join(other, "shingle")
+            .where((F.col("id") < F.col("other_id")) & (F.col("root") != F.col("other_root"))
+                   & (F.col("place") <= F.col("length") + spare) & (F.col("other_place") <= F.col("other_length") + spare))
+            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -174,9 +182,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     Equal texts are found first, and one of each goes on.  Texts that share a
     sketch are compared with that sketch's most central text, the one sharing
-    the most sketches with others, rather than all with all.  Rounds with more
-    and more centres follow for texts still apart, until every two texts that
-    share a sketch are in one class or known to differ.
+    the most sketches with others, rather than all with all.  Texts that this
+    leaves in different classes are compared with each other where their
+    rarest shingles allow them to be alike, which misses no link.
 
     Texts without words (null, empty, blank) are left alone, each its own
     class.  Texts that differ in white space only are equal.  Rows with the
@@ -197,29 +205,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     texts = stored(texts, "texts")
     centre = shared.groupBy("sketch").agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("other"))
-    met = shared.join(centre, "sketch").where("id <> other")
-    marks = sketched.select("id", "length", "parities")
-    links = tested = None
-    centres = 2  # sketches of so many texts have had all their pairs compared
-    while True:
-        pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = stored(verify(pairs, texts, similarity), "alike")
-        links = found if links is None else links.unionByName(found)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        roots = stored(components(links.select("a", "b")), "roots")
-        apart = stored(still_apart(shared, roots, centres).join(marks, "id"), "apart")
-        if apart.isEmpty():
-            break
-        centres *= GROWTH
-        # The order is the same in all sketches, so that they share their centres.
-        order = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-        others = apart.where(order * F.col("size") < centres).select("sketch", *[
-            F.col(name).alias(f"other_{name}") for name in ("root", "length", "parities")], F.col("id").alias("other"))
-        met = (apart.where("root <> main").join(others, "sketch")
-               .where((F.col("root") != F.col("other_root")) & may_be_alike(similarity)))
+    pairs = (shared.join(centre, "sketch").where("id <> other")
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    links = stored(verify(pairs, texts, similarity).select("a", "b"), "alike")
+    roots = stored(components(links), "roots")
+    apart = stored(still_apart(shared, roots), "apart")
+    met = rare_meetings(texts.join(apart, "id"), similarity).join(pairs, ["a", "b"], "left_anti")
+    more = stored(verify(met, texts, similarity).select("a", "b"), "alike")
+    if not more.isEmpty():
+        roots = stored(components(links.unionByName(more)), "roots")
     classes = firsts.select("copy", "first").join(roots.withColumnRenamed("node", "first"), "first", "left")
     return (sketched.select("id", "copy").distinct().join(classes, "copy", "left")
             .groupBy("id").agg(F.min(F.coalesce("root", "first", "id")).alias("class_id"))

@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from crawltally.llm.components import components
-from crawltally.llm.near_dups import aligned_similarity, label_occurrences, near_duplicates, parities
+from crawltally.llm.near_dups import aligned_similarity, label_occurrences, near_duplicates, rare_meetings
 from crawltally.llm.words import shingle_hashes
 
 
@@ -73,14 +73,17 @@ def test_alike_texts_meet_among_many_that_are_less_alike(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == wanted
 
 
-def test_no_pair_alike_is_ruled_out_by_its_parities():
+def test_no_pair_alike_is_missed_by_its_rarest_shingles(spark):
     rng = random.Random(10)
-    for _ in range(300):
-        words = [f"w{rng.randrange(400)}" for _ in range(rng.randint(5, 900))]
-        a, b = (shingle_hashes(" ".join(edited(rng, words, 0.01)).encode().split()) for _ in range(2))
-        if value := aligned_similarity(a, b):
-            bits = int(np.bitwise_count((parities(a) ^ parities(b)).view(np.uint64)).sum())
-            assert bits <= (len(a) + len(b)) * (1 - value) / (1 + value) + 1e-6
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(60)}" for _ in range(rng.choice([5, 9, 40, 150]))]
+        texts += [" ".join(edited(rng, words, 0.015)[rng.choice([0, 0, 1, 6]) :]) or "x" for _ in range(8)]
+    met = rare_meetings(spark.createDataFrame([(i, i, t.encode()) for i, t in enumerate(texts)], "id long, root long, text binary"), 0.8)
+    met = {(r.a, r.b) for r in met.collect()}
+    shingles = [shingle_hashes(t.encode().split()) for t in texts]
+    alike = {(i, j) for i, j in itertools.combinations(range(len(texts)), 2) if aligned_similarity(shingles[i], shingles[j])}
+    assert len(alike) > 50 and alike <= met and len(met) < 3 * len(alike)
 
 
 def test_classes_join_all_linked_texts(spark):
