@@ -30,6 +30,11 @@ def components(links: DataFrame) -> DataFrame:
     def summary(edges: DataFrame):
         return edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
 
+    def with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+        # A node can have a large share of all edges, so several tasks take its neighbours.
+        dealt = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return edges.withColumn("salt", F.pmod(F.xxhash64("root"), F.lit(SALTS)).cast("int")).join(dealt, ["node", "salt"])
+
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
     before = summary(edges)
     while True:
@@ -37,13 +42,11 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
         least = least.select("node", F.least("node", "least").alias("least"))
-        # A node can have a large share of all edges, so several tasks take its neighbours.
-        dealt = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        large = (both.where("root > node").withColumn("salt", F.pmod(F.xxhash64("root"), F.lit(SALTS)).cast("int")).join(dealt, ["node", "salt"])
+        large = (with_least(both.where("root > node"), least)
                  .select(F.col("root").alias("node"), F.col("least").alias("root")))
         # Smaller neighbours, and the node itself, move to the smallest.
         least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = (large.join(least, "node").where("root <> least")
+        small = (with_least(large, least).where("root <> least")
                  .select(F.col("root").alias("node"), F.col("least").alias("root")))
         after = stored(small.unionByName(least.select("node", F.col("least").alias("root"))).distinct(), "links")
         edges, now = after, summary(after)
