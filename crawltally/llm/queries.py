@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawltally.llm import bpe, id_store, licenses, line_rules, mixing, near_dups, neighbours, resample, secrets
+from crawltally.llm import bpe, id_store, languages, licenses, line_rules, mixing, near_dups, neighbours, resample, secrets
 from crawltally.operators.layout import spread
 from crawltally.session import new_work_path
 
@@ -86,3 +86,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licences whose notices stand in each document."""
     return licenses.find_licenses(table(spark, sf_dir, "documents"))
+
+
+def language_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from the documents that aren't
+    held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = table(spark, sf_dir, "documents")
+    return languages.identify(documents, documents.where(~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
