@@ -27,6 +27,7 @@ from crawltally.operators.ranking import with_position
 
 FAN = 8  # nodes hashed into one
 HEIGHT = 3  # levels of a block above its leaves
+SALTS = 16  # tasks that number the leaves of a tree, however large it is
 STEPS = "array<struct<left:string,right:string>>"
 
 
@@ -84,11 +85,13 @@ def siblings(nodes: list[str | None], leaves: int, alone: bool) -> list[list[dic
 
 
 def placed(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """(tree, place, leaf, row) from (tree, leaf, row): the number of each leaf
-    in its tree, from 0."""
+    """(tree, place, total, leaf, row) from (tree, leaf, row): the number of each
+    leaf in its tree, from 0, and how many there are."""
     numbered = with_position(rows, [F.col("tree"), *order, F.col("leaf")])
-    starts = numbered.groupBy("tree").agg(F.min("pos").alias("start"))
-    return numbered.join(starts, "tree").select("tree", (F.col("pos") - F.col("start")).alias("place"), "leaf", "row")
+    trees = (numbered.groupBy("tree").agg(F.min("pos").alias("start"), F.count("*").alias("total"))
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    numbered = numbered.withColumn("salt", (F.col("pos") % SALTS).cast("int"))
+    return numbered.join(trees, ["tree", "salt"]).select("tree", (F.col("pos") - F.col("start")).alias("place"), "total", "leaf", "row")
 
 
 def build_trees(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -97,19 +100,18 @@ def build_trees(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         for batch in batches:
             built = [build_block(x, alone) for x, alone in zip(batch.column("leaves").to_pylist(), batch.column("alone").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in ("tree", "block", "alone", "rows")), pa.array(built, pa.list_(pa.string())), pa.array([x[0] for x in built], pa.string())],
-                ["tree", "block", "alone", "rows", "nodes", "root"])
+                [*(batch.column(name) for name in ("tree", "block", "total", "alone", "rows")), pa.array(built, pa.list_(pa.string())), pa.array([x[0] for x in built], pa.string())],
+                ["tree", "block", "total", "alone", "rows", "nodes", "root"])
 
     layers, size = [], FAN**HEIGHT
     while True:
         kind = leaves.schema["row"].dataType.simpleString()
         blocks = (leaves.groupBy("tree", F.floor(F.col("place") / size).alias("block"))
-                  .agg(F.sort_array(F.collect_list(F.struct("place", "leaf", "row"))).alias("members")))
-        several = leaves.where(F.col("place") == size).select("tree", F.lit(False).alias("single"))
-        blocks = (blocks.join(several, "tree", "left")
-                  .select("tree", "block", F.coalesce("single", F.lit(True)).alias("alone"), F.col("members.leaf").alias("leaves"), F.col("members.row").alias("rows")))
-        layers.append(stored(blocks.mapInArrow(run, f"tree string, block long, alone boolean, rows array<{kind}>, nodes array<string>, root string"), "blocks"))
-        leaves = layers[-1].where("not alone").select("tree", F.col("block").alias("place"), F.col("root").alias("leaf"), F.struct("block").alias("row"))
+                  .agg(F.sort_array(F.collect_list(F.struct("place", "leaf", "row"))).alias("members"), F.max("total").alias("total"))
+                  .select("tree", "block", F.ceil(F.col("total") / size).alias("total"), (F.col("total") <= size).alias("alone"),
+                          F.col("members.leaf").alias("leaves"), F.col("members.row").alias("rows")))
+        layers.append(stored(blocks.mapInArrow(run, f"tree string, block long, total long, alone boolean, rows array<{kind}>, nodes array<string>, root string"), "blocks"))
+        leaves = layers[-1].where("not alone").select("tree", F.col("block").alias("place"), "total", F.col("root").alias("leaf"), F.struct("block").alias("row"))
         if leaves.isEmpty():
             break
     roots = [blocks.where("alone").select("tree", "root") for blocks in layers]
