@@ -1,34 +1,31 @@
 """Merging each day's newly arrived archive files into stored tables.
 
 A batch is every record of the archive files whose ``arrived_at`` falls on
-one UTC date and which no earlier batch held.  Batches merge in date order
-into a ``StoredTable`` keyed by host, by host and word, or by URL.  The files of each
-merge are listed beside the table and count as merged once their batch is in
-the commit log, so merging a day again changes nothing, a file listed after
-its day was merged is still added, and the stored table always equals a full
-recount of the files merged.
-
-All pending days are aggregated in one pass over the records, by (day,
-key), and written to a staging folder beside the table, partitioned by
-day; each day's merge then reads only its own small slice.  A backfill of
-many days therefore reads and tokenises the records once.
+one UTC date and which no earlier merge held.  Every batch has a partition of
+its own in the stored table.  The files of each merge are listed beside the
+table once its batches are stored, so merging a day again changes nothing, a
+file listed after its day was merged is still added, and the stored table
+always equals a full recount of the files merged.  A merge that stops early is
+done again under the same number and writes over what it left.
+
+All pending days are aggregated in one pass over the records, so a backfill
+of many days reads and tokenises them once.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawltally import operators as ops
 from crawltally.functions import payload_text
+from crawltally.session import read_or_empty
 from crawltally.streaming.store import StoredTable, latest_page_table, latest_rows, site_stats_table, site_word_table
 
 _MICROS_PER_DAY = 86_400_000_000
 # Most archive files whose (file, arrival_date) rows are broadcast to the join.
 MAX_BROADCAST_FILES = 500_000
-_FILES = "_files"
+MERGES = "merges"  # the source that merged batches are stored under
 
 
 def arrival_dates(archive_files: DataFrame) -> DataFrame:
@@ -37,45 +34,34 @@ def arrival_dates(archive_files: DataFrame) -> DataFrame:
     return archive_files.select("file", F.date_from_unix_date(day).cast("string").alias("arrival_date"))
 
 
-def _batch_key(day: Column, merge: Column) -> Column:
-    return F.concat_ws("/", day, merge)
-
-
-def _unmerged(files: DataFrame, table: StoredTable) -> DataFrame:
-    """The archive files that no committed batch held."""
-    path = f"{table.path}/{_FILES}"
-    if not table.exists(path):
-        return files
-    listed = files.sparkSession.read.schema("file string, arrival_date string, merge string").parquet(path)
-    merged = (listed.withColumn("batch_key", _batch_key(F.col("arrival_date"), F.col("merge")))
-              .join(table.committed(), "batch_key", "left_semi"))
-    return files.join(merged.select("file"), "file", "left_anti")
-
-
 def merge_by_arrival_date(spark: SparkSession, records: DataFrame, archive_files: DataFrame,
                           table: StoredTable, per_day) -> list[str]:
     """Merge the records of all files not merged yet, by arrival date and in
     date order, into ``table``.  ``per_day(pages)`` aggregates counted pages (which carry an
     ``arrival_date`` column) by arrival_date and the table's keys.  Returns
     the dates merged by this call."""
-    merge = uuid.uuid4().hex
-    listed = f"{table.path}/{_FILES}/merge={merge}"
-    unmerged = _unmerged(arrival_dates(archive_files), table)
+    listed = f"{table.path}/_files"  # readers of the table pass over names that begin with an underscore
+    merged = read_or_empty(spark, listed, "file string, merge bigint")
+    merge = merged.agg(F.coalesce(F.max("merge") + 1, F.lit(0))).first()[0]
+    pending_files = arrival_dates(archive_files).join(merged, "file", "left_anti")
     # One small row per distinct date: the merge schedule, not data.
-    pending = [r.arrival_date for r in unmerged.select("arrival_date").distinct().orderBy("arrival_date").collect()]
+    pending = [r.arrival_date for r in pending_files.select("arrival_date").distinct().orderBy("arrival_date").collect()]
     if not pending:
         return []
-    unmerged.write.parquet(listed)
-    pending_files = spark.read.schema("file string, arrival_date string").parquet(listed)
+    # Files listed while the merge runs must wait for the next one.
+    pending_files.write.mode("overwrite").parquet(f"{table.path}/_pending")
+    pending_files = spark.read.schema("file string, arrival_date string").parquet(f"{table.path}/_pending")
     # One short row per archive file: broadcast it when its count proves it
     # small, so records (a single file may hold a large share of them) are
     # not shuffled by file.  Past the bound the join shuffles, and adaptive
     # execution splits a skewed file's partition.
     if pending_files.count() <= MAX_BROADCAST_FILES:
-        pending_files = F.broadcast(pending_files)
-    tagged = records.join(pending_files, "file")
-    table.merge_staged(per_day(ops.counted_pages(tagged, "drop")), "arrival_date",
-                       {day: f"{day}/{merge}" for day in pending})
+        tagged = records.join(F.broadcast(pending_files), "file")
+    else:
+        tagged = records.join(pending_files, "file")
+    batch = F.concat_ws(".", "arrival_date", F.lit(merge))
+    table.write(per_day(ops.counted_pages(tagged, "drop")).withColumn("batch", batch).hint("rebalance", "batch"), MERGES)
+    pending_files.select("file").write.mode("overwrite").parquet(f"{listed}/merge={merge}")
     return pending
 
 

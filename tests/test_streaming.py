@@ -9,6 +9,7 @@ import shutil
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crawltally import operators as ops
@@ -20,52 +21,40 @@ from crawltally.streaming.store import StoredTable, latest_page_table, site_stat
 from tests.archives import SAMPLE_SITE_STATS, write_sample_archives
 
 
-def test_stored_table_merge_is_idempotent(spark, tmp_path):
+def batch_of(spark, name, rows):
+    return spark.createDataFrame(rows, "word string, word_count bigint").withColumn("batch", F.lit(name))
+
+
+def test_a_batch_stored_again_replaces_itself(spark, tmp_path):
     table = word_count_table(spark, str(tmp_path / "table"))
-    batch = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "word string, word_count bigint")
-    assert table.merge(batch, "day-1")
-    assert not table.merge(batch, "day-1")
-    assert table.merge(batch.where(F.col("word") == "b"), "day-2")
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 4), ("b", 4)]
+    table.write(batch_of(spark, "1", [("a", 4), ("b", 2)]), "x")
+    table.write(batch_of(spark, "1", [("a", 4), ("b", 2)]), "x")
+    table.write(batch_of(spark, "2", [("b", 2)]).unionByName(batch_of(spark, "3", [("c", 1)])), "x")
+    table.write(batch_of(spark, "1", [("a", 1)]), "y")
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 5), ("b", 4), ("c", 1)]
+    assert sorted(table.sources()) == ["x", "y"]
 
 
 def test_reading_a_stored_table_writes_nothing(spark, tmp_path):
     path = tmp_path / "table"
     assert word_count_table(spark, str(path)).read().collect() == []
     assert not path.exists()
-    batch = spark.createDataFrame([("a", 1)], "word string, word_count bigint")
-    assert word_count_table(spark, str(path)).merge(batch, "day-1")
+    word_count_table(spark, str(path)).write(batch_of(spark, "1", [("a", 1)]), "x")
     before = sorted(p.name for p in path.rglob("*"))
     assert [tuple(r) for r in word_count_table(spark, str(path)).read().collect()] == [("a", 1)]
     assert sorted(p.name for p in path.rglob("*")) == before
 
 
-def test_compaction_keeps_the_sums(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "t"), ["word"], ["word_count"], "word string, word_count bigint",
-                        compact_every=3)
-    for day in range(7):
-        batch = spark.createDataFrame([("a", 1), (f"w{day % 2}", day)], "word string, word_count bigint")
-        assert table.merge(batch, f"day-{day}")
-        assert not table.merge(batch, f"day-{day}")
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 7), ("w0", 12), ("w1", 9)]
-    assert any(p.name.startswith("base-") for p in (tmp_path / "t").iterdir())
-
-
-def test_merging_many_batches_at_once_compacts_and_skips_repeats(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "t"), ["word"], ["word_count"], "word string, word_count bigint",
-                        compact_every=3)
-    rows = {day: [("a", 1), (f"w{day % 3}", day)] for day in range(8)}
-    batches = [(f"day-{day}", spark.createDataFrame(r, "word string, word_count bigint")) for day, r in rows.items()]
-    # day-2 comes twice in one call: only its first copy counts.
-    merged = table.merge_all(batches[:3] + [batches[2]] + batches[3:], summed=True)
-    assert merged == [f"day-{day}" for day in range(8)]
-    assert table.merge_all(batches, summed=True) == []
-    expected = {}
-    for r in rows.values():
-        for word, n in r:
-            expected[word] = expected.get(word, 0) + n
-    assert sorted(tuple(r) for r in table.read().collect()) == sorted(expected.items())
-    assert sum(p.name.startswith("base-") for p in (tmp_path / "t").iterdir()) == 2
+def test_a_second_checkpoint_on_the_same_folder_is_refused(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", str(tmp_path / "table")
+    inbox.mkdir()
+    (inbox / "x.txt").write_text("a\n")
+    streams.stream_word_count(spark, str(inbox), table, str(tmp_path / "one"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        streams.stream_word_count(spark, str(inbox), table, str(tmp_path / "two"))
+    (inbox / "y.txt").write_text("a b\n")
+    streams.stream_word_count(spark, str(inbox), table, str(tmp_path / "one"))
+    assert sorted(tuple(r) for r in streams.current_word_counts(spark, table).collect()) == [("a", 2), ("b", 1)]
 
 
 def test_word_count_stream_with_restarts(spark, tmp_path):
@@ -175,11 +164,16 @@ def test_an_interrupted_merge_is_repeated(spark, tmp_path, monkeypatch):
     records = spark.createDataFrame([("a", "text/plain", "http://x/", 10)], "file string, mime string, url string, content_length bigint")
     path = str(tmp_path / "stats")
     with monkeypatch.context() as broken:
-        broken.setattr(StoredTable, "merge_all", lambda *args, **kwargs: 1 / 0)
+        # The merge stops once its rows are stored, before its files are listed.
+        write = StoredTable.write
+        broken.setattr(StoredTable, "write", lambda *args: (write(*args), 1 / 0))
         with pytest.raises(ZeroDivisionError):
             upsert.merge_site_stats(spark, records, files, path)
+    more = [("b", "text/plain", "http://x/", 5)]
+    files = files.unionByName(files.select(F.lit("b").alias("file"), "arrived_at"))
+    records = records.unionByName(spark.createDataFrame(more, records.schema))
     assert upsert.merge_site_stats(spark, records, files, path) == ["2024-05-01"]
-    assert [tuple(r) for r in site_stats_table(spark, path).read().collect()] == [("x", 1, 10)]
+    assert [tuple(r) for r in site_stats_table(spark, path).read().collect()] == [("x", 2, 15)]
 
 
 def test_latest_pages_keep_the_newest_fetch(spark, tmp_path):
@@ -195,7 +189,6 @@ def test_latest_pages_keep_the_newest_fetch(spark, tmp_path):
     path = str(tmp_path / "pages")
     assert len(upsert.merge_latest_pages(spark, records, files, path)) == 3
     assert upsert.merge_latest_pages(spark, records, files, path) == []
-    assert not [name for name in os.listdir(path) if name.startswith("_staging")]
     kept = latest_page_table(spark, path).read().select("url", "host", "record_id", F.col("payload").cast("string"))
     assert sorted(tuple(r) for r in kept.collect()) == [
         ("http://x/P", "x", "4", "other case"), ("http://x/p", "x", "3", "same time")]
