@@ -15,6 +15,7 @@ and ends are exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,26 +38,52 @@ ALLOWED = [
     r"^[^0-9]*$",  # words, also joined by hyphens or slashes
     r"^[^A-Za-z]*$",  # numbers, dates, rules
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    r"^([A-Za-z]{2,}|[0-9]+)([-_/=+]([A-Za-z]{2,}|[0-9]+))*$",  # file names, paths, versions
+    # File names, paths, versions: words of two letters or more and numbers, with one symbol between them.
+    r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]|(?:^|[-_/=+])[A-Za-z](?:[-_/=+]|$)|[-_/=+]{2}))[A-Za-z0-9].*[A-Za-z0-9]$",
 ]
+TOGETHER = 256  # list items added one by one before they go to the whole list
+CHUNK = 4096  # characters of text changed at a time
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once: a function of array items
+    would evaluate it anew for every item."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _collect(items: Column, start: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The array ``found`` of the state that ``step`` leads to over ``items``;
+    ``start`` is the rest of the state, an int ``at``.
+
+    Every step copies the array it adds to, so items are taken in groups and
+    the time for long lists stays in proportion."""
+    groups = _let(items, lambda every: F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(every) - 1, F.lit(0)) / TOGETHER).cast("int")),
+        lambda i: F.slice(every, i * TOGETHER + 1, F.lit(TOGETHER))))
+    nothing = F.array().cast(kind)
+
+    def add(state: Column, group: Column) -> Column:
+        some = F.aggregate(group, F.struct(state["at"].alias("at"), nothing.alias("found")), step)
+        return F.struct(some["at"].alias("at"), F.concat(state["found"], F.array(some["found"])).alias("found"))
+
+    return F.aggregate(groups, F.struct(start.alias("at"), F.array().cast(f"array<{kind}>").alias("found")), add, lambda state: F.flatten(state["found"]))
+
+
 def _matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """Spans of the leftmost non-overlapping matches.  Each extracted string
     runs from the end of one match to the end of the next, so that lengths add
     up to positions."""
     anchored = F.lit(rf"\G(?s:(.*?))(?:{pattern})")
     parts = F.arrays_zip(F.regexp_extract_all(text, anchored, F.lit(0)).alias("all"), F.regexp_extract_all(text, anchored, F.lit(1)).alias("gap"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def add(state: Column, part: Column) -> Column:
         start, end = state["at"] + F.length(part["gap"]), state["at"] + F.length(part["all"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
                         F.substring(part["all"], F.length(part["gap"]) + 1, F.length(part["all"])).alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    return F.aggregate(parts, empty, add, lambda state: state["spans"])
+    return _collect(parts, F.lit(0), add, SPANS)
 
 
 def known_spans(text: Column) -> Column:
@@ -84,37 +111,57 @@ def _occurrences(window: Column, char: Column) -> Column:
 def random_range(value: Column, least: Column, window: int = WINDOW) -> Column:
     """(first, last): where the windows with at least ``least`` bits begin and
     end within ``value``; first is null if there is none."""
-    def slide(state: Column, i: Column) -> Column:
-        before = F.substring(value, F.greatest(i - window, F.lit(0)) + 1, F.least(i, F.lit(window)))
-        enters, leaves = F.substring(value, i + 1, F.lit(1)), F.substring(before, 1, 1)
+    def slide(state: Column, enters: Column) -> Column:
+        i, before = state["next"], state["before"]
+        leaves = F.substring(before, 1, 1)
         count = _occurrences(before, enters)
         total = state["total"] + _term(count + 1) - _term(count)
         left = _occurrences(before, leaves) + (leaves == enters).cast("int")
         total = F.when(i >= window, total + _term(left - 1) - _term(left)).otherwise(total)
         high = (i >= window - 1) & (math.log2(window) - total / window >= least)
-        return F.struct(total.alias("total"),
+        return F.struct((i + 1).alias("next"), F.concat(F.when(i >= window, F.substring(before, 2, window)).otherwise(before), enters).alias("before"),
+                        total.alias("total"),
                         F.when(high, F.coalesce(state["first"], i - (window - 1))).otherwise(state["first"]).alias("first"),
                         F.when(high, i + 1).otherwise(state["last"]).alias("last"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, slide)
+    start = F.struct(F.lit(0).alias("next"), F.lit("").alias("before"), F.lit(0.0).alias("total"),
+                     F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
+    return F.aggregate(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), start, slide,
+                       lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+
 
+def _replaced(text: Column, spans: Column, filler: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``filler(width, begins)`` in place of each span: ``begins``
+    is false where a span goes on from one before it or from the last chunk.
 
-def blanked(text: Column, spans: Column) -> Column:
-    """``text`` with spaces in place of the spans, so that positions stay."""
-    def step(state: Column, span: Column) -> Column:
+    A substring is counted from the start of its text, so the text is changed
+    in chunks."""
+    def clip(state: Column, span: Column) -> Column:
         start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
-        gap = F.substring(text, state["at"] + 1, start - state["at"])
-        return F.struct(end.alias("at"), F.concat(state["out"], gap, F.repeat(F.lit(" "), end - start)).alias("out"))
+        part = F.struct(start.alias("start"), end.alias("end"), (span["start"] > state["at"]).alias("begins"))
+        return F.struct(end.alias("at"), F.concat(state["found"], F.array(part)).alias("found"))
+
+    apart = _collect(spans, F.lit(-1), clip, "array<struct<start:int,end:int,begins:boolean>>")
+
+    def change(apart: Column, chunk: Column, i: Column) -> Column:
+        first, size = i * CHUNK, F.length(chunk)
+
+        def fill(state: Column, span: Column) -> Column:
+            start, end = F.greatest(span["start"] - first, F.lit(0)), F.least(span["end"] - first, size)
+            gap = F.substring(chunk, state["at"] + 1, start - state["at"])
+            return F.struct(end.alias("at"), F.concat(state["out"], gap, filler(end - start, span["begins"] & (span["start"] >= first))).alias("out"))
+
+        inside = F.filter(apart, lambda span: (span["start"] < first + size) & (span["end"] > first))
+        return F.aggregate(inside, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), fill,
+                           lambda state: F.concat(state["out"], F.substring(chunk, state["at"] + 1, size)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, F.array_join(_let(apart, lambda known: F.transform(chunks, lambda chunk, i: change(known, chunk, i))), "")).otherwise(text)
 
 
 def random_spans(text: Column, known: Column, allowed: list[str] = ALLOWED) -> Column:
     """Spans of strings that look random, outside the known spans."""
-    spans = _matches(blanked(text, known), CANDIDATE, "entropy", len(FORMS))
+    spans = _matches(_replaced(text, known, lambda width, begins: F.repeat(F.lit(" "), width)), CANDIDATE, "entropy", len(FORMS))
     for pattern in allowed:
         spans = F.filter(spans, lambda s: ~s["value"].rlike(pattern))
 
@@ -122,7 +169,7 @@ def random_spans(text: Column, known: Column, allowed: list[str] = ALLOWED) -> C
         least = F.lit(LEAST_ENTROPY[-1][1])
         for pattern, bits in reversed(LEAST_ENTROPY[:-1]):
             least = F.when(span["value"].rlike(pattern), F.lit(bits)).otherwise(least)
-        return F.struct(span.alias("span"), random_range(span["value"], least).alias("part"))
+        return F.struct(span.alias("span"), _let(least, lambda bits: random_range(span["value"], bits)).alias("part"))
 
     narrowed = F.filter(F.transform(spans, narrow), lambda x: x["part"]["first"].isNotNull())
     moved = F.transform(narrowed, lambda x: F.struct(
@@ -154,11 +201,4 @@ def listed(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with ``mark`` in place of each span, touching spans as one."""
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when((span["start"] >= state["at"]), F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, clean).otherwise(text)
+    return _replaced(text, spans, lambda width, begins: F.when(begins, mark).otherwise(""))
