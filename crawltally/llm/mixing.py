@@ -25,7 +25,7 @@ BIN_DOCUMENTS = 4096  # documents laid end to end by one task at a time
 CHUNK = 10_000
 
 WORD = r"[^\x20\x09-\x0D]+"
-PRIMES = [2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497]  # the largest below 2 ** 31
+ROUNDS = 32  # of each permutation
 
 
 def count_words(text: Column) -> Column:
@@ -52,12 +52,16 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS)
         "number", "source", "size", "documents", "target")
 
 
-def _permuted(index: Column, size: Column, *seeds) -> Column:
-    """A permutation of 0 .. size - 1: the multiplier is a prime above any
-    size, so that no two numbers meet."""
-    primes = F.array(*[F.lit(p) for p in PRIMES])
-    factor = F.element_at(primes, (F.pmod(F.xxhash64(*seeds), F.lit(len(PRIMES))) + 1).cast("int"))
-    return F.pmod(index * F.pmod(factor, size) + F.pmod(F.xxhash64(*seeds, F.lit(1)), size), size)
+def permuted(index: Column, size: Column, *seeds) -> Column:
+    """A pseudorandom permutation of 0 .. size - 1, for any size.
+
+    Each round pairs all numbers whose sum is its key, and a hash of the pair
+    says whether the two swap places."""
+    def swap(at: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(*seeds, turn), size) - at, size)
+        return F.when(F.xxhash64(*seeds, turn, F.greatest(at, other)) % 2 == 0, at).otherwise(other)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index, swap)
 
 
 class Mix:
@@ -105,14 +109,16 @@ class Mix:
         again = F.floor(F.col("slot") / F.col("blocks"))
         self.slots = slots.select(
             F.pmod(F.xxhash64("number", "slot", F.lit(seed + 2)), "shards").alias("shard"), "number",
-            _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), "number", again, F.lit(seed)).alias("block"))
+            permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), "number", again, F.lit(seed)).alias("block"))
 
-        span = self.documents.where("size > 0").withColumn("end", F.col("start") + F.col("size"))
-        parts = span.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")))
-        first = F.greatest("start", F.col("block") * block_words)
-        parts = parts.select("id", "source", "number", "block", (first - F.col("start")).alias("skip"),
-                             (F.least("end", (F.col("block") + 1) * block_words) - first).alias("words"))
-        self.pieces = parts.join(self.slots, ["number", "block"])
+        # The parts of each document in the blocks that it lies in.
+        first = lambda block: F.greatest(F.col("start"), block * block_words)
+        end = F.col("start") + F.col("size")
+        self.parts = F.transform(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})"), lambda block: F.struct(
+            block.alias("block"), (first(block) - F.col("start")).alias("skip"), (F.least(end, (block + 1) * block_words) - first(block)).alias("words")))
+        parts = self.documents.where("size > 0").select("id", "source", "number", F.inline(self.parts))
+        # Both sides grow with the data, which Spark can't tell from a sequence's length.
+        self.pieces = parts.join(self.slots.hint("merge"), ["number", "block"])
 
     def taken(self) -> DataFrame:
         """(id, source, size, source_size, target, taken) of every document:
@@ -123,8 +129,18 @@ class Mix:
             "id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def cut_words(text: Column, skip: Column, words: Column) -> Column:
-    """``words`` words of a text after its first ``skip``, with the white space
-    between them."""
-    parts = F.regexp_extract_all(text, F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    return F.rtrim(F.array_join(F.slice(parts, (skip + 1).cast("int"), words.cast("int")), ""))
+    def texts(self, docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+        """``docs`` with the text of each part that the mix takes, one row for
+        each, so that a document can be there in part, or more than once.
+        Documents that it takes nothing of are left out, those without words
+        among them.  White space between the words stays."""
+        own = self.documents.where("size > 0").select(
+            *[F.col(name).alias(f"mix_{name}") for name in ("id", "source", "number")], self.parts.alias("mix_parts"))
+        same = (docs[key] == own["mix_id"]) & docs[source].eqNullSafe(own["mix_source"])
+        words = F.regexp_extract_all(docs[text], F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+        # The words are bound to a name, lest each part splits the text anew.
+        cut = F.get(F.transform(F.array(words), lambda every: F.transform("mix_parts", lambda part: F.struct(
+            part["block"].alias("mix_block"), F.rtrim(F.array_join(F.slice(every, (part["skip"] + 1).cast("int"), part["words"].cast("int")), "")).alias("mix_text")))), F.lit(0))
+        cut = docs.join(own, same).select(*[docs[name] for name in docs.columns if name != text], "mix_number", F.inline(cut)).where("mix_text <> ''")
+        slots = self.slots.select(F.col("number").alias("mix_number"), F.col("block").alias("mix_block"))
+        return cut.join(slots.hint("merge"), ["mix_number", "mix_block"]).withColumnRenamed("mix_text", text).select(docs.columns)
