@@ -42,11 +42,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The parts of documents that the mix takes, one row for each: a document
-    can be there in part, or more than once."""
-    pieces = mixing.Mix(docs).pieces.select(F.col("id").alias("doc_id"), F.col("source").alias("mixed_source"), "skip", "words")
-    same = (docs["doc_id"] == pieces["doc_id"]) & docs["source"].eqNullSafe(pieces["mixed_source"])
-    text = mixing.cut_words(docs["text"], pieces["skip"], pieces["words"])
-    mixed = docs.join(pieces, same).select(docs["doc_id"], text.alias("text"), "lang", "source")
+    can be there in part, or more than once.  Documents without words aren't
+    taken."""
+    mixed = mixing.Mix(docs).texts(docs)
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
