@@ -21,24 +21,39 @@ from crawltally.llm.words import rows_of
 MOST_LOST = 0.5  # share of a document's words that may be removed
 SEPARATORS = {b"|", b"/", b">", b"*", "›".encode(), "»".encode(), "·".encode(), "•".encode()}
 SYMBOL_RUN = re.compile(r"[^\w\s.]{2,}|[#$%&*<>=~^{}\\]+")
+# Phrases of notices and menus, in the languages of the web pages we meet most.
 BOILERPLATE = re.compile(
     r"lorem ipsum|enable javascript|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)"
-    r"|all rights reserved|sign up for our newsletter|share on (facebook|twitter)", re.IGNORECASE)
+    r"|all rights reserved|sign up for our newsletter|share on (facebook|twitter)|(copyright|©|\(c\)) *(©|\(c\))? *(19|20)\d\d"
+    r"|log in or register|^\W*(read more|mehr lesen|lire la suite|leer más)\W*$"
+    r"|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados|datenschutzerklärung|politique de confidentialité|política de privacidad",
+    re.IGNORECASE)
+NOTICE_WORDS = 25  # a phrase removes lines or sentences of up to so many words
+SENTENCE_END = re.compile(r"(?<=[.!?])(?=\s)")
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def keep_line(line: bytes) -> bool:
-    """False for lines of noise, navigation or boilerplate; true for others."""
+def clean_line(line: bytes) -> bytes | None:
+    """The line without boilerplate; None if nothing is left, or if it is noise
+    or navigation.
+
+    An article can mention a privacy policy, so a phrase removes a short line
+    but only its own sentence of a longer one."""
     words, text = line.split(), line.decode("utf-8", "replace")
     if not words:
-        return True
+        return line
     separators = sum(word in SEPARATORS for word in words)
     if separators >= 2 and 5 * separators >= len(words):
-        return False  # a menu: short entries between separators
+        return None  # a menu: short entries between separators
     if len(words) >= 3 and 10 * len(SYMBOL_RUN.findall(text)) > 3 * len(words):
-        return False  # punctuation noise: every few words carry symbols
-    return not BOILERPLATE.search(text)
+        return None  # punctuation noise: every few words carry symbols
+    if not BOILERPLATE.search(text):
+        return line
+    if len(words) <= NOTICE_WORDS:
+        return None
+    kept = [x for x in SENTENCE_END.split(text) if len(x.split()) > NOTICE_WORDS or not BOILERPLATE.search(x)]
+    return "".join(kept).strip().encode() or None
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -66,7 +81,7 @@ def judge(text: bytes, most_lost: float = MOST_LOST) -> tuple:
     symbols = len(text) - len(text.translate(None, b"#*$%&|<>"))
     repeats = repeated_words(words)
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
-    cleaned = b"\n".join(filter(keep_line, lines))
+    cleaned = b"\n".join(line for line in map(clean_line, lines) if line is not None)
     kept = not failed and len(cleaned.split()) >= (1 - most_lost) * len(words)
     return (len(words), len(b"".join(words).decode("utf-8", "replace")), symbols, repeated_lines, repeats,
             failed, kept, cleaned.decode("utf-8", "replace"))

@@ -2,7 +2,7 @@
 
 import random
 
-from crawltally.llm.line_rules import clean_lines, keep_line, repeated_words
+from crawltally.llm.line_rules import clean_line, clean_lines, repeated_words
 from crawltally.llm.resample import importance_sample, kth_largest
 
 
@@ -36,11 +36,21 @@ def test_kth_largest_with_ties(spark):
 
 
 def test_lines_are_judged_one_by_one():
-    assert keep_line(b"A plain sentence, with a comma and an end.")
-    assert keep_line(b"") and keep_line("Über uns: Geschichte".encode())
-    assert not keep_line(b"Home | News | Sport | Contact")
-    assert not keep_line(b"buy### now$$$ cheap%%% pills&&&")
-    assert not keep_line(b"Please enable JavaScript to view this page.")
+    for line in ("A plain sentence, with a comma and an end.", "", "Über uns: Geschichte"):
+        assert clean_line(line.encode()) == line.encode()
+    for line in ("Home | News | Sport | Contact", "buy### now$$$ cheap%%% pills&&&", "Please enable JavaScript to view this page.",
+                 "Copyright 2024 Example Inc", "© 2019 Example", "Log in or register to post comments", "Read more »", "Alle Rechte vorbehalten"):
+        assert clean_line(line.encode()) is None, line
+
+
+def test_a_phrase_in_a_long_line_removes_its_sentence_only(spark):
+    article = " ".join(f"Part {i} tells{i} what{i} happened in{i} town {i * 7} that{i} year." for i in range(45))
+    line = f"{article} See our privacy policy. {article}"
+    assert clean_line(line.encode()).decode() == f"{article} {article}"
+    mention = article.replace("town 70 that10", "town 70 under its privacy policy that " + "and so on " * 9)
+    assert clean_line(mention.encode()) == mention.encode()
+    docs = spark.createDataFrame([(1, article + " It changed the privacy policy of the town.")], "doc_id long, text string")
+    assert clean_lines(docs).first().kept
 
 
 def test_repeated_words_are_those_in_windows_found_twice():
