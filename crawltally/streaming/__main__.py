@@ -3,6 +3,7 @@
     python -m crawltally.streaming word-count  INPUT TABLE CHECKPOINT [--once] [--trigger 1m] [--max-files N]
     python -m crawltally.streaming site-stats  INPUT TABLE CHECKPOINT [...]
     python -m crawltally.streaming site-words  INPUT TABLE CHECKPOINT [...]
+    python -m crawltally.streaming fetch-rates INPUT TABLE CHECKPOINT [...]
     python -m crawltally.streaming merge-site-stats RECORDS ARCHIVE_FILES TABLE
     python -m crawltally.streaming merge-site-words RECORDS ARCHIVE_FILES TABLE
     python -m crawltally.streaming merge-latest-pages RECORDS ARCHIVE_FILES TABLE
@@ -26,12 +27,14 @@ from pyspark.sql import functions as F
 from crawltally.session import build_session
 from crawltally.sinks.text import write_top_words_report, write_tsv
 from crawltally.streaming import jobs as streams
+from crawltally.streaming.fetch_rates import stream_fetch_rates
 from crawltally.streaming.upsert import merge_latest_pages, merge_site_stats, merge_site_word_counts
 
 STREAMS = {
     "word-count": streams.stream_word_count,
     "site-stats": streams.stream_site_stats,
     "site-words": streams.stream_site_word_counts,
+    "fetch-rates": stream_fetch_rates,
 }
 
 MERGES = {
