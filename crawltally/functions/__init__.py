@@ -15,14 +15,15 @@ from crawltally.functions.text import (
     lowercase,
     split_whitespace,
     strip_punctuation,
+    text_lines,
     tokenize_whitespace,
 )
-from crawltally.functions.url import HOST_PATTERN, SCHEME_PREFIX, extract_host, has_host, url_host
+from crawltally.functions.url import HOST_PATTERN, SCHEME_PREFIX, extract_host, has_host, url_host, url_search
 
 __all__ = [
     "ASCII_WHITESPACE", "HOST_PATTERN", "SCHEME_PREFIX", "extract_host", "has_host", "LATIN_TOKEN", "PUNCTUATION",
     "RAW_TOKEN_SEPARATORS", "drop_bom", "filter_latin_tokens", "is_latin_token",
     "latin_word_candidates", "latin_words", "line_count", "lowercase",
-    "payload_text", "split_whitespace", "strip_punctuation",
-    "tokenize_whitespace", "url_host",
+    "payload_text", "split_whitespace", "strip_punctuation", "text_lines",
+    "tokenize_whitespace", "url_host", "url_search",
 ]

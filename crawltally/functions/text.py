@@ -97,3 +97,10 @@ def line_count(text: Column | str) -> Column:
     without a terminator counts, a terminator at the very end adds none."""
     parts = F.split(_col(text), LINE_TERMINATOR, -1)
     return (F.size(parts) - 1 + F.when(F.element_at(parts, -1) != "", 1).otherwise(0)).cast("bigint")
+
+
+def text_lines(text: Column | str) -> Column:
+    """The lines of a text without their ends (LF, CR or CRLF), empty ones
+    included; what follows the last end is a line if it isn't empty."""
+    parts = F.split(_col(text), LINE_TERMINATOR, -1)
+    return F.slice(parts, 1, F.size(parts) - F.when(F.element_at(parts, -1) == "", 1).otherwise(0))

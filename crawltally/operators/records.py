@@ -99,3 +99,16 @@ def record_texts(records: DataFrame) -> DataFrame:
     as UTF-8 with bad bytes replaced."""
     plain = filter_plain_text(records).select("record_id", "payload")
     return unique_payloads(plain).select("record_id", payload_text("payload").alias("text"))
+
+
+def with_payloads(wanted: DataFrame, records: DataFrame) -> DataFrame:
+    """``wanted``, one row per record id, with each record's payload.
+
+    Only the payloads of wanted records are shuffled, where their ids are few
+    enough to broadcast.  ``wanted`` is read several times, so it should be
+    stored or checkpointed."""
+    ids = wanted.select("record_id")
+    if wanted.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    found = records.select("record_id", "payload").join(ids, "record_id", "left_semi")
+    return wanted.join(unique_records(found), "record_id")

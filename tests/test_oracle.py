@@ -8,10 +8,10 @@ import os
 
 import pytest
 
-from crawltally.plans import corpus, crawl, exports, incremental
+from crawltally.plans import corpus, crawl, exports, incremental, pages
 from tests.conftest import as_multiset, duck
 
-CASES = [(mod, attr[:-4].lower()) for mod in (crawl, corpus, exports, incremental)
+CASES = [(mod, attr[:-4].lower()) for mod in (crawl, corpus, exports, incremental, pages)
          for attr in sorted(vars(mod)) if attr.endswith("_SQL") and callable(getattr(mod, attr[:-4].lower(), None))]
 
 
@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, data_root, folder, mod, name):
 
 
 def test_every_reference_sql_names_a_query():
-    modules = (crawl, corpus, exports, incremental)
+    modules = (crawl, corpus, exports, incremental, pages)
     for mod in modules:
         for attr in vars(mod):
             if attr.endswith("_SQL") and attr != "HOST_SQL" and not attr.startswith("_"):
