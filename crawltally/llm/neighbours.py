@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE = 10_000  # vectors that the parts and the classifier are fitted to, at most
-PARTS = 32
-VISITED = 22
+PARTS = 32  # at least; more for large tables
+RECALL = 0.92  # share of neighbours that a query's visits should find in the sample
 BLOCK = 20_000  # vectors or queries that one task compares at a time
 
 
@@ -89,6 +89,23 @@ def fit_router(x: np.ndarray, graph: np.ndarray, part: np.ndarray, rounds: int =
     return weights
 
 
+def parts_for(vectors: int, sample: int) -> int:
+    """A power of 2 near a quarter of the table's square root: with more vectors
+    parts become both more and larger.  Each has at least 20 vectors of the sample."""
+    parts = PARTS
+    while parts * 6 < vectors**0.5 and 40 * parts <= sample:
+        parts *= 2
+    return parts
+
+
+def visits_for(near: np.ndarray, home: np.ndarray, chances: np.ndarray, recall: float = RECALL) -> int:
+    """How many of its most probable parts a query must visit to find that share
+    of its neighbours.  ``near`` numbers the neighbours of queries that the parts
+    weren't fitted to, ``home`` gives each vector's part."""
+    place = np.argsort(np.argsort(-chances, axis=1, kind="stable"), axis=1)
+    return int(np.quantile(np.take_along_axis(place, home[near], 1), recall, method="higher")) + 1
+
+
 def _rows(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """(id, v) of the vectors that take part: those of the most common length
     without null or infinite components that aren't all 0."""
@@ -115,18 +132,18 @@ def compare(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.n
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-            sample: int = SAMPLE, parts: int = PARTS, visited: int = VISITED) -> DataFrame:
+            sample: int = SAMPLE, recall: float = RECALL) -> DataFrame:
     """(query_id, rank, id, score): for each query its k nearest vectors found,
     other than the row with its own key; ties go to the smaller key.
 
     Vectors that are null, zero, of an unusual length, or hold a null or
     non-finite component take no part, nor do rows without a key.  Rows
-    that are repeated count once.  Other columns are ignored.  With few vectors,
-    all parts are visited and the result is exact.
+    that are repeated count once.  Other columns are ignored.  Fewer than 640
+    vectors make a single part, so the result is exact.
     """
     spark = vectors.sparkSession
     rows, asked = _rows(vectors, key, vector).dropDuplicates(["id"]), _rows(queries, key, vector).dropDuplicates(["id"])
-    longest = rows.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
+    longest, total = rows.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)), F.count("id")).first()
     few = rows.orderBy(F.xxhash64("id"), "id").limit(sample).select("v").toArrow().column(0).combine_chunks()
     result = "query_id long, id long, score double"
     if not len(few):
@@ -139,12 +156,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
         v = v / np.sqrt(longest)
         return np.c_[v, np.sqrt(np.maximum(0, 1 - (v * v).sum(1))), np.ones(len(v))]
 
-    x = routed(few.flatten().to_numpy().reshape(len(few), -1), True)
-    if len(x) < 20 * parts:
-        weights, visited = np.zeros((x.shape[1], 1)), 1
+    some = few.flatten().to_numpy().reshape(len(few), -1)
+    if len(some) < 20 * PARTS:
+        weights, visited = np.zeros((some.shape[1] + 2, 1)), 1
     else:
+        # A tenth of the sample shows how many parts a query must visit.
+        asking = np.arange(len(some)) % 10 == 0
+        held, some = some[asking], some[~asking]
+        x = routed(some, True)
         graph = neighbour_graph(x[:, :-1])
-        weights = fit_router(x, graph, balanced_parts(graph, parts))
+        weights = fit_router(x, graph, balanced_parts(graph, parts_for(total, len(some))))
+        near = np.argsort(-(held @ some.T), axis=1)[:, :k]
+        visited = visits_for(near, np.argmax(x @ weights, axis=1), routed(held, False) @ weights, recall)
     shipped = spark.sparkContext.broadcast(weights)
 
     def route(stored: bool, take: int):

@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from crawltally.llm import id_store
-from crawltally.llm.neighbours import nearest
+from crawltally.llm.neighbours import nearest, parts_for, visits_for
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -66,3 +66,12 @@ def test_store_returns_every_document_by_key(spark):
     assert {key: len(copies) for key, copies in found.items()} == {0: 2, 10: 1}
     id_store.write_store(docs.limit(0), folder + "2", FILE, end_id=1)
     assert id_store.read_store(spark, folder + "2").count() == 0
+
+
+def test_parts_grow_with_the_table_and_visits_with_the_wanted_recall():
+    assert [parts_for(n, 9000) for n in (700, 30_000, 50_000, 200_000, 10**10)] == [32, 32, 64, 128, 256]
+    assert parts_for(10**10, 700) == 32
+    home = np.array([0, 1, 2, 2])
+    chances = np.array([[0.7, 0.2, 0.1], [0.1, 0.2, 0.7]])
+    near = np.array([[0, 1], [3, 2]])  # found by the first, second, first and first visit
+    assert [visits_for(near, home, chances, share) for share in (0.5, 0.75, 1.0)] == [1, 2, 2]
