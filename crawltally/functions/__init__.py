@@ -17,6 +17,7 @@ from crawltally.functions.text import (
     strip_punctuation,
     text_lines,
     tokenize_whitespace,
+    value_counts,
 )
 from crawltally.functions.url import HOST_PATTERN, SCHEME_PREFIX, extract_host, has_host, url_host, url_search
 
@@ -26,4 +27,5 @@ __all__ = [
     "latin_word_candidates", "latin_words", "line_count", "lowercase",
     "payload_text", "split_whitespace", "strip_punctuation", "text_lines",
     "tokenize_whitespace", "url_host", "url_search",
+    "value_counts",
 ]

@@ -92,6 +92,25 @@ def latin_words(text: Column | str) -> Column:
     return filter_latin_tokens(latin_word_candidates(text))
 
 
+def value_counts(values: Column | str) -> Column:
+    """(value, count) of each distinct element of an array without nulls,
+    sorted by value.  Counting in place needs memory for one row only, where a
+    ``groupBy`` over exploded rows holds those of a whole partition."""
+    def runs(ordered: Column) -> Column:
+        starts = F.transform(ordered, lambda value, i: F.when(
+            (i == 0) | (value != F.get(ordered, i - 1)), F.struct(value.alias("value"), i.alias("start"))))
+        return F.filter(starts, lambda run: run.isNotNull())
+
+    def counts(ordered: Column, found: Column) -> Column:
+        return F.transform(found, lambda run, i: F.struct(
+            run["value"].alias("value"),
+            (F.coalesce(F.get(found, i + 1)["start"], F.size(ordered)) - run["start"]).cast("bigint").alias("count")))
+
+    # Arrays of one element hold what is used several times, so that it is worked out once.
+    ordered = F.array(F.sort_array(_col(values)))
+    return F.transform(ordered, lambda o: F.transform(F.array(runs(o)), lambda found: counts(o, found))[0])[0]
+
+
 def line_count(text: Column | str) -> Column:
     """Number of lines of a text: LF, CR or CRLF end a line, a final line
     without a terminator counts, a terminator at the very end adds none."""

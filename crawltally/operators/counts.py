@@ -18,8 +18,9 @@ from crawltally.functions import (
     line_count,
     payload_text,
     tokenize_whitespace,
+    value_counts,
 )
-from crawltally.operators.records import filter_plain_text, is_plain_text, unique_records
+from crawltally.operators.records import filter_plain_text, is_plain_text, unique_payloads, unique_records
 
 
 def _count() -> Column:
@@ -202,12 +203,14 @@ def site_vocabulary_size(pages: DataFrame) -> DataFrame:
 def page_word_counts(records: DataFrame) -> DataFrame:
     """(record_id, word, word_count) for each distinct plain-text record.
 
-    Copies of a record are removed first; the dedup shuffle is keyed by
-    record_id, which the (record_id, word) aggregation then reuses without a
-    second exchange."""
-    plain = unique_records(filter_plain_text(records).select("record_id", "payload"))
-    return (latin_word_rows(plain, payload_text("payload"), "record_id")
-            .groupBy("record_id", "word").agg(_count().alias("word_count")))
+    A record's words are counted within its own row, after copies of it are
+    removed, so no word is shuffled or held with those of other records."""
+    plain = unique_payloads(filter_plain_text(records).select("record_id", "payload"))
+    counts = value_counts(latin_word_candidates(payload_text("payload")))
+    # A plain explode lets the optimizer infer a non-empty filter that splits every text a second time.
+    return (plain.select("record_id", F.explode_outer(counts).alias("found"))
+            .select("record_id", F.col("found.value").alias("word"), F.col("found.count").alias("word_count"))
+            .where(is_latin_token("word")))
 
 
 def mime_type_counts(records: DataFrame) -> DataFrame:

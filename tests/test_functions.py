@@ -107,3 +107,10 @@ def test_line_count(spark, text, lines):
 def test_drop_bom_only_at_start(spark):
     df = spark.createDataFrame([("\ufeffa \ufeffb",)], "t string")
     assert df.select(fn.drop_bom("t").alias("t")).first().t == "a \ufeffb"
+
+
+def test_value_counts(spark):
+    lists = [["b", "a", "b", "", "B", "b"], ["x"], [], None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "i int, x array<string>").orderBy("i")
+    found = [r.n and [tuple(v) for v in r.n] for r in rows.select(fn.value_counts("x").alias("n")).collect()]
+    assert found == [[("", 1), ("B", 1), ("a", 1), ("b", 3)], [("x", 1)], [], None]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from crawltally.operators import page_word_counts
 from crawltally.plans import corpus, crawl
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -79,3 +80,11 @@ def test_payloads_of_unique_records_are_not_shuffled(spark, sf001, name, tmp_pat
         assert "Exchange" not in plan(getattr(crawl, name)(spark, str(tmp_path)))
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_words_are_counted_within_their_own_row(spark):
+    """Made-up pages.  Counting by ``groupBy`` would hold the words of all pages in a partition."""
+    rows = [(str(i), "text/plain", f"Cat dog cat {i} !".encode()) for i in range(3)] + [("none", "text/plain", b"1 2"), ("null", "text/plain", None)]
+    counts = page_word_counts(spark.createDataFrame(rows, "record_id string, mime string, payload binary"))
+    assert "Aggregate" not in plan(counts)
+    assert sorted(map(tuple, counts.collect())) == [(str(i), word, n) for i in range(3) for word, n in (("cat", 2), ("dog", 1))]
