@@ -5,6 +5,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import tokenizers
 from tokenizers import Tokenizer
 
 from crawltally.llm import id_store
@@ -75,3 +76,30 @@ def test_parts_grow_with_the_table_and_visits_with_the_wanted_recall():
     chances = np.array([[0.7, 0.2, 0.1], [0.1, 0.2, 0.7]])
     near = np.array([[0, 1], [3, 2]])  # found by the first, second, first and first visit
     assert [visits_for(near, home, chances, share) for share in (0.5, 0.75, 1.0)] == [1, 2, 2]
+
+
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    """Made-up words.  Ids are those of the whole text, and only words that need
+    normalising or splitting take the tokenizer's slower way."""
+    with open(FILE, encoding="utf-8") as file:
+        spec = file.read()
+    library, slower = Tokenizer.from_str(spec), []
+
+    class Watched:
+        @staticmethod
+        def from_str(text):
+            return Watched()
+
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode_batch_fast(self, texts, **options):
+            slower.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Watched)
+    texts = ["Grail, ÉTÉ été!! straße ÿŸ", "don't abc12 çà×b µm cafe\u0301 x<|endoftext|>y \u0130x a\x1fb", ""]
+    got = id_store.word_encoder(spec, "<u2")([text.encode() for text in texts])
+    assert got == [np.array(library.encode(text, add_special_tokens=False).ids, "<u2").tobytes() for text in texts]
+    assert not {"grail", "été", "straße"}.intersection(slower)
+    assert {",", "!!", "don't", "abc12"} <= set(slower)
